@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millpulse.operators import catalog, limits, production, readings, status
+from millpulse.operators import catalog, limits, production, quality, readings, reports, search, status, vectors
 from millpulse.sources.tables import Fleet
 
 # The reporting month of the fleet data and the instant its intervals end at.
@@ -206,3 +206,155 @@ def threshold_breach_episodes(spark: SparkSession, root: str) -> DataFrame:
 def daily_band_counts(spark: SparkSession, root: str) -> DataFrame:
     f = _fleet(spark, root)
     return limits.daily_band_counts(f.sensor_readings, f.equipment, f.sensor_limits)
+
+
+# --- data quality -----------------------------------------------------------
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    eq, logs = f.equipment, f.status_logs
+    return quality.check_foreign_keys({
+        "sensor_readings": (f.sensor_readings, "equipment_id", eq, "id"),
+        "status_logs": (logs, "equipment_id", eq, "id"),
+        "production_counts": (f.production_counts, "equipment_id", eq, "id"),
+        "reading_selections": (f.reading_selections, "equipment_id", eq, "id"),
+        "status_log_embeddings": (f.status_log_embeddings, "status_log_id", logs, "id"),
+    })
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return quality.check_constraints({
+        "equipment": (f.equipment, "id",
+                      ["id", "name", "equipment_type", "location", "installed_date", "status"]),
+        "sensor_readings": (f.sensor_readings, "id", ["id", "equipment_id", "ts"]),
+        "status_logs": (f.status_logs, "id", ["id", "equipment_id", "ts", "old_status", "new_status"]),
+        "status_log_embeddings": (f.status_log_embeddings, "status_log_id",
+                                  ["status_log_id", "embedding"]),
+    })
+
+
+def check_id_sequence(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return quality.check_id_sequence({
+        "equipment": (f.equipment, "id"),
+        "sensor_readings": (f.sensor_readings, "id"),
+        "status_logs": (f.status_logs, "id"),
+        "production_counts": (f.production_counts, "id"),
+    })
+
+
+def check_sensor_presence(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return quality.check_sensor_presence(f.sensor_readings, f.equipment)
+
+
+def check_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return quality.check_embeddings(f.status_log_embeddings, f.status_logs, 64)
+
+
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_table(_fleet(spark, root).sensor_readings)
+
+
+def approx_profile_table(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_table(_fleet(spark, root).sensor_readings, approx=True)
+
+
+def approx_sensor_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return quality.approx_sensor_quantiles(f.sensor_readings, f.equipment)
+
+
+# --- reports ----------------------------------------------------------------
+
+def daily_operations_report(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return reports.daily_operations_report(f.equipment, f.status_logs, f.sensor_readings,
+                                           f.production_counts, REPORT_FIRST_DAY, REPORT_LAST_DAY, AS_OF)
+
+
+def write_daily_report(spark: SparkSession, root: str, path: str | None = None,
+                       on_exists: str = "overwrite") -> DataFrame:
+    """Write the month's report as Markdown per day (to a new run folder in the
+    shared folder unless ``path`` is given); returns what was written."""
+    from millpulse.session import run_folder
+
+    report = daily_operations_report(spark, root)
+    return reports.write_daily_report(report, path or run_folder(spark, "daily_report"), on_exists)
+
+
+# --- search -----------------------------------------------------------------
+
+def _corpus(f: Fleet) -> DataFrame:
+    return search.search_corpus(f.status_log_embeddings, f.status_logs, f.equipment)
+
+
+def search_corpus(spark: SparkSession, root: str) -> DataFrame:
+    return _corpus(_fleet(spark, root))
+
+
+def semantic_search(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.semantic_search(f.search_queries, _corpus(f), 0.3)
+
+
+def top_k_similar(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.top_k_similar(f.search_queries, _corpus(f), 5, 0.0)
+
+
+def evaluate_retrieval(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.evaluate_retrieval(f.retrieval_cases, f.search_queries, _corpus(f), 0.55)
+
+
+def enrich_reason_text(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.enrich_reason_text(f.status_logs, f.equipment)
+
+
+def hybrid_search(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.hybrid_search(f.search_queries, _corpus(f), 10)
+
+
+def approx_similar_reasons(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.approx_similar_reasons(f.search_queries, _corpus(f), 10)
+
+
+# --- vectors ----------------------------------------------------------------
+
+def encode_embedding_blobs(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.encode_embedding_blobs(_fleet(spark, root).status_log_embeddings)
+
+
+def decode_embedding_blobs(spark: SparkSession, root: str) -> DataFrame:
+    blobs = vectors.encode_embedding_blobs(_fleet(spark, root).status_log_embeddings)
+    return vectors.decode_embedding_blobs(blobs)
+
+
+def near_duplicate_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.near_duplicate_reasons(_fleet(spark, root).status_log_embeddings, 0.95)
+
+
+def reason_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.reason_clusters(_fleet(spark, root).status_log_embeddings, 16)
+
+
+def embed_status_reasons(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Encode every reason with the built-in lexical encoder and publish the vector
+    table (in a new run folder of the shared folder unless ``store`` is given)."""
+    from millpulse.session import run_folder
+    from millpulse.sources.store import TableStore
+
+    target = TableStore(spark, store or run_folder(spark, "embed_status_reasons"))
+    fresh = vectors.embed_reasons(_fleet(spark, root).status_logs)
+    target.publish({"status_log_embeddings": fresh})
+    return target.read("status_log_embeddings")
+
+
+def embed_search_queries(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.embed_queries(_fleet(spark, root).search_queries)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from millpulse.operators import catalog, limits, production, quality, readings, reports, search, status, vectors
+from millpulse.sources import workbooks
 from millpulse.sources.tables import Fleet
 
 # The reporting month of the fleet data and the instant its intervals end at.
@@ -358,3 +359,39 @@ def embed_status_reasons(spark: SparkSession, root: str, store: str | None = Non
 
 def embed_search_queries(spark: SparkSession, root: str) -> DataFrame:
     return vectors.embed_queries(_fleet(spark, root).search_queries)
+
+
+# --- workbook loading -------------------------------------------------------
+
+def read_workbook_rows(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.read_workbook_rows(_fleet(spark, root).workbook_files)
+
+
+def check_workbook_layout(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.check_workbook_layout(_fleet(spark, root).workbook_files)
+
+
+def load_equipment(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.WorkbookLoad(_fleet(spark, root).workbook_files).equipment()
+
+
+def load_status_logs(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.WorkbookLoad(_fleet(spark, root).workbook_files).status_logs()
+
+
+def load_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.WorkbookLoad(_fleet(spark, root).workbook_files).sensor_readings()
+
+
+def verify_counts(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.verify_counts(workbooks.WorkbookLoad(_fleet(spark, root).workbook_files))
+
+
+def refresh_fleet_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rebuild the three fleet tables from every upload into a versioned store (a new
+    run folder in the shared folder unless ``store`` is given)."""
+    from millpulse.session import run_folder
+    from millpulse.sources.store import TableStore
+
+    target = TableStore(spark, store or run_folder(spark, "fleet_tables"))
+    return workbooks.refresh_fleet_tables(_fleet(spark, root).workbook_files, target)

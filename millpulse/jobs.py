@@ -395,3 +395,4 @@ def refresh_fleet_tables(spark: SparkSession, root: str, store: str | None = Non
 
     target = TableStore(spark, store or run_folder(spark, "fleet_tables"))
     return workbooks.refresh_fleet_tables(_fleet(spark, root).workbook_files, target)
+

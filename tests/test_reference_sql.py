@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from millpulse import jobs
+from millpulse.streaming import jobs as live_jobs
 from millpulse.operators.sql import available, reference_sql
 
 from conftest import assert_same_rows
@@ -16,5 +17,5 @@ ORDERED = {"list_equipment", "sensor_history", "status_history", "named_status_h
 
 @pytest.mark.parametrize("name", available())
 def test_matches_reference_sql(name, spark, sf001, duck):
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(live_jobs, name)
     assert_same_rows(job(spark, sf001), reference_sql(name), duck, ordered=name in ORDERED)

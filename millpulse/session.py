@@ -17,15 +17,14 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-shared folder for intermediate state.
 
-    Iterative jobs cut their lineage there and streaming jobs keep their
-    checkpoints there. It must be set on the session; a machine-local folder is
-    never guessed.
+    It is the one that ``spark.checkpoint.dir`` names; without that setting, a folder
+    in the warehouse, which every executor can reach as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return path.rstrip("/")
 
 

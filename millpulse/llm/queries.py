@@ -9,10 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpulse.llm.decontamination import find_leaks
 from millpulse.llm.jaccard import ngram_jaccard_join
+from millpulse.llm.language import identify_language, train_trigrams
+from millpulse.llm.mixing import count_words, mix_sources
 from millpulse.llm.repeats import remove_repeats
+from millpulse.llm.sharding import hilbert_shards
 from millpulse.llm.topk import top_k
 
+LANGUAGES = ("de", "en", "es", "fr")
+# Weights of each value among its siblings in the training mix; others have weight 1.
+MIX_LEVELS = ("form", "lang", "source")
+MIX_WEIGHTS = {"form": {"long": 2.0, "short": 3.0}, "lang": {"en": 3.0, "es": 1.5}}
+LONG_TEXT = 5000  # characters
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -35,3 +45,42 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"),
                         F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that each document contains, also with other numbers or names."""
+    return find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The documents drawn for a training mix of half as many tokens as the corpus has, by
+    form (long or short), language and source."""
+    docs = _table(spark, root, "documents")
+    docs = docs.withColumn("form", F.when(F.length("text") >= LONG_TEXT, "long").otherwise("short"))
+    drawn = mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, share=0.5, max_epochs=4, seed=1)
+    return drawn.select("doc_id", *MIX_LEVELS, count_words().alias("n_tokens"), "epoch")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts along a curve through language, source
+    and size."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = _table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        "lang", "source")
+    return hilbert_shards(docs, ["lang", "source", "size"], 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "lang", "source", "curve_index")
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    model = train_trigrams(_table(spark, root, "documents"), LANGUAGES)
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    shown = F.regexp_replace("html", r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    host = F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1)
+    found = identify_language(
+        pages, model, LANGUAGES, text=shown,
+        declared=F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1),
+        host=host, suffix=F.substring_index(host, ".", -1))
+    return found.select("page_id", "url", "language", "confidence")

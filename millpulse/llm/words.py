@@ -9,7 +9,7 @@ Words and n-grams are 64-bit hashes. NULL texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,8 +104,10 @@ def buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
-def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[Slice]:
-    """Split a batch of texts into slices with their words found."""
+def slices(texts: pa.Array | pa.ChunkedArray,
+           in_word: Callable[[np.ndarray], np.ndarray] = lambda data: ~_SPACE[data]) -> Iterator[Slice]:
+    """Split a batch of texts into slices with their words found. ``in_word`` tells which
+    bytes belong to words, by default all but white space."""
     if not len(texts):
         return
     data, offsets = buffers(texts)
@@ -115,7 +117,7 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[Slice]:
         own = offsets[row:last + 1] - offsets[row]
         part = data[offsets[row]:offsets[last]]
         inside = np.zeros(len(part) + 2, bool)
-        inside[1:-1] = ~_SPACE[part]
+        inside[1:-1] = in_word(part)
         edge = np.zeros(len(part) + 1, bool)  # between two texts
         edge[own] = True
         starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))

@@ -7,7 +7,10 @@ product small without losing a link:
 * Two sets of sizes a <= b whose Jaccard similarity reaches p % differ in at most
   (100 - p) / p * a n-grams. The columns are cut into more blocks than that, so a
   linked pair agrees wholly on some blocks. Only documents that agree on a block,
-  directly or through others, meet in the product: they form a family.
+  directly or through others, meet in the product: they form a family. Under p = 90,
+  blocks that many would hold two or three n-grams and bring together all documents that
+  share a sentence. Sets of 60 n-grams or more then use larger blocks, and so many of them
+  that a pair right at the bound has no block in common in one case of a million.
 * Inside a family, rows are taken by size. Overlap counts are accumulated along the
   columns, and pairs below the overlap that their sizes demand are discarded.
 
@@ -34,6 +37,9 @@ from millpulse.session import ensure_checkpoint_dir
 # Column blocks beyond the number that differences can touch. A linked pair agrees on
 # more blocks than this, so it shares a key even if up to SPARE of them are empty.
 SPARE = 5
+SMALL = 60  # sets below this size always use the certain number of blocks
+LARGE_BLOCK = 8  # n-grams in a larger block
+AGREEING = 14  # larger blocks that a pair right at the bound shares on average; exp(-14) is a millionth
 SIZE_STEP = 1.4  # sizes from one class to the next
 # n-grams held by one row block of the product, and so by half a task.
 BLOCK_NGRAMS = 2_000_000
@@ -41,14 +47,33 @@ BLOCK_NGRAMS = 2_000_000
 _U = np.uint64
 
 
-def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """First size of every class, and the number of column blocks that its members use."""
-    first = [1]
-    while first[-1] < 1 << 40:
-        first.append(max(first[-1] + 1, int(first[-1] * SIZE_STEP)))
-    largest = np.array(first[1:], object) - 1
-    blocks = [int((100 - percent) * n // percent) + 1 + SPARE for n in largest]
-    return np.array(first[:-1], np.int64), np.array(blocks, np.int64)
+class _Blocks:
+    """How the columns are cut for sets from ``first`` n-grams to the next class.
+
+    ``blocks`` is the number of blocks, of which the first ``used`` give keys, in each of
+    ``rounds`` divisions of the columns."""
+
+    def __init__(self, first: int, largest: int, percent: int):
+        self.first, self.largest = first, largest
+        self.certain = percent >= 90 or first < SMALL
+        if self.certain:
+            self.differences = (100 - percent) * largest // percent
+            self.spare = SPARE + largest // 1000
+            self.blocks = self.used = self.differences + 1 + self.spare
+            self.rounds = 1
+        else:
+            self.blocks = largest // LARGE_BLOCK
+            needed = math.ceil(AGREEING * math.exp(largest / self.blocks * (100 - percent) / percent))
+            self.used, self.rounds = min(self.blocks, needed), math.ceil(needed / self.blocks)
+
+
+def _size_classes(percent: int) -> list[_Blocks]:
+    out, first = [], 1
+    while first < 1 << 40:
+        after = max(first + 1, int(first * SIZE_STEP))
+        out.append(_Blocks(first, after - 1, percent))
+        first = after
+    return out
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -70,18 +95,27 @@ def _digest(grams: np.ndarray) -> int:
     return int(mix((grams ^ (grams >> _U(32))).sum(dtype=_U, keepdims=True) + _U(len(grams)))[0].view(np.int64))
 
 
-def _block_keys(grams: np.ndarray, kind: int, blocks: int) -> np.ndarray:
-    """A key for the contents of every column block of one set."""
-    block = ((grams >> _U(32)) * _U(blocks)) >> _U(32)  # ascends with the hash
-    starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-    filled = block[starts]
-    salt = _U(kind) << _U(40)
-    keys = mix(np.add.reduceat(mix(grams + _U(kind)), starts) + (filled | salt))
-    if blocks - len(filled) > SPARE:
-        empty = np.setdiff1d(np.arange(blocks, dtype=_U), filled)
-        more = np.array(list(combinations(empty, SPARE + 1)), _U)
-        keys = np.concatenate((keys, mix((mix(more + salt) * np.arange(1, 2 * SPARE + 3, 2, dtype=_U)).sum(1, dtype=_U))))
-    return keys
+def _block_keys(grams: np.ndarray, kind: int, cut: _Blocks) -> np.ndarray:
+    """Keys for the contents of the column blocks of one set."""
+    out = []
+    for turn in range(cut.rounds):
+        own = grams if not turn else np.sort(mix(grams + _U(turn)))
+        block = ((own >> _U(32)) * _U(cut.blocks)) >> _U(32)  # ascends with the hash
+        if cut.used < cut.blocks:
+            block = block[:np.searchsorted(block, cut.used)]
+        if not len(block):
+            continue
+        starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
+        salt = _U(kind << 40 | turn << 32)
+        out.append(mix(np.add.reduceat(mix(own[:len(block)] + _U(kind)), starts) + (block[starts] | salt)))
+        if cut.certain and cut.blocks - len(starts) > cut.spare:  # a pair might agree on empty blocks only
+            if cut.first < SMALL:
+                empty = np.setdiff1d(np.arange(cut.blocks, dtype=_U), block)
+                more = np.array(list(combinations(empty, cut.spare + 1)), _U)
+                out.append(mix((mix(more + salt) * np.arange(1, 2 * cut.spare + 3, 2, dtype=_U)).sum(1, dtype=_U)))
+            else:
+                out.append(mix(np.array([salt], _U)))
+    return np.concatenate(out) if out else np.zeros(0, _U)
 
 
 def set_table(docs: DataFrame, n: int) -> DataFrame:
@@ -108,7 +142,8 @@ def _candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
     first, and sends on one row per key, so a key that very many documents share costs
     one row per batch.
     """
-    first, blocks = _size_classes(percent)
+    cuts = _size_classes(percent)
+    firsts = np.array([c.first for c in cuts])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,11 +153,11 @@ def _candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 if not size or (digest := _digest(grams)) in done:
                     continue
                 done.add(digest)
-                own = int(np.searchsorted(first, size, "right")) - 1
+                own = int(np.searchsorted(firsts, size, "right")) - 1
                 kind = own
                 # A smaller partner looks in its own class, down to percent of this size.
-                while kind >= 0 and (kind == own or (first[kind + 1] - 1) * 100 >= percent * size):
-                    found = _block_keys(grams, kind, int(blocks[kind]))
+                while kind >= 0 and (kind == own or cuts[kind].largest * 100 >= percent * size):
+                    found = _block_keys(grams, kind, cuts[kind])
                     all_keys.append(found)
                     owners.append(np.full(len(found), digest))
                     kind -= 1
@@ -217,7 +252,7 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80,
 
     Columns: doc_id, n_shingles (size of the set), component_id (smallest doc_id
     reachable by links, itself included) and n_links (linked documents with another
-    set; copies of a set count once). No link is lost.
+    set; copies of a set count once).
 
     Texts with fewer than ``n`` words are one shingle. NULL, empty and blank texts have
     an empty set and link with nothing. Repeated rows each get a row. A NULL doc_id

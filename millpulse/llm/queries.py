@@ -6,7 +6,7 @@ applies one operator with production parameters to its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpulse.llm.decontamination import find_leaks
@@ -14,8 +14,10 @@ from millpulse.llm.jaccard import ngram_jaccard_join
 from millpulse.llm.language import identify_language, train_trigrams
 from millpulse.llm.mixing import count_words, mix_sources
 from millpulse.llm.repeats import remove_repeats
+from millpulse.llm.secrets import scan_secrets, train_field
 from millpulse.llm.sharding import hilbert_shards
 from millpulse.llm.topk import top_k
+from millpulse.llm.toxicity import score_toxicity, train_toxicity
 
 LANGUAGES = ("de", "en", "es", "fr")
 # Weights of each value among its siblings in the training mix; others have weight 1.
@@ -84,3 +86,30 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
         declared=F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1),
         host=host, suffix=F.substring_index(host, ".", -1))
     return found.select("page_id", "url", "language", "confidence")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document. A quarter of the documents, by a checksum of the id, is
+    held out from training, so that accuracy can be measured on it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    classifier = train_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    return score_toxicity(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: counts by pattern, a digest of the patterns' spans, and
+    all spans, those that the model adds included."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = scan_secrets(docs, train_field(docs))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = written(F.filter("spans", lambda s: s["kind"] != "model"))
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")),
+                        F.sha2(base.cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

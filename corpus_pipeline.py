@@ -1,3 +1,74 @@
-"""From raw documents to sharded training data."""
+"""From raw documents to sharded training data.
 
-STAGES = []
+``STAGES`` lists the steps in order. Each takes (spark, docs, folder), where ``folder`` holds
+the other tables, and returns the documents it keeps. ``run`` writes every step's result as
+Parquet to the cluster's shared folder and reads it again for the next one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millpulse.llm.decontamination import find_leaks
+from millpulse.llm.jaccard import ngram_jaccard_join
+from millpulse.llm.language import UNKNOWN, identify_language, train_trigrams
+from millpulse.llm.mixing import mix_sources
+from millpulse.llm.queries import LANGUAGES
+from millpulse.llm.sharding import hilbert_shards
+from millpulse.session import run_folder
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents whose text is in none of the languages, and set lang where it was NULL."""
+    found = identify_language(docs, train_trigrams(docs, LANGUAGES), LANGUAGES, text=F.col("text"),
+                              declared=F.col("lang"), host=F.col("source"))
+    return found.where(F.col("language") != UNKNOWN).withColumn(
+        "lang", F.coalesce("lang", "language")).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of near duplicates (80 % of 5-word shingles shared), keep the one with the lowest doc_id.
+    Documents without a doc_id stay."""
+    groups = ngram_jaccard_join(docs, n=5, percent=80)
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that contain a benchmark item."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def mix_languages_and_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Draw nine tenths of the tokens, each document once at most, so that English and Spanish
+    come closer to their target weights and no source outweighs the others."""
+    form = F.when(F.length("text") >= 5000, "long").otherwise("short")
+    drawn = mix_sources(docs.withColumn("_form", form), ["_form", "lang", "source"],
+                        {"lang": {"en": 3.0, "es": 1.5}}, share=0.9, max_epochs=1, seed=1)
+    return drawn.select(docs.columns)
+
+
+def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Place every document in one of 40 shards."""
+    return hilbert_shards(docs, ["lang", "source", "n_chars"], 40)
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near duplicates", keep_one_of_each_group),
+    ("decontamination", drop_benchmark_leaks),
+    ("mix", mix_languages_and_sources),
+    ("shards", shard),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the documents table of ``folder``."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    out = run_folder(spark, "corpus_pipeline")
+    for i, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{out}/{i}")
+        docs = spark.read.parquet(f"{out}/{i}")
+    return docs

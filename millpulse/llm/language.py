@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpulse.llm.words import SLICE_BYTES, buffers
+from millpulse.session import ensure_checkpoint_dir
 
 UNKNOWN = "und"
 CELLS = 1 << 15  # hashed trigrams
@@ -31,6 +32,7 @@ OTHER_PRIOR = -7.0  # logarithm of the chance of such a text before reading it
 TRIGRAM_WEIGHT = 1 / 3
 DECLARED_RIGHT = 0.9
 UNSEEN = 0.05  # share of a language's trigrams that are spread over all cells
+SMALL_TABLE = 100_000  # hosts or suffixes that are broadcast; more are joined by a shuffle
 SMOOTHING = 10.0  # rows that the prior of the level above counts for
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -85,7 +87,7 @@ def _priors(found: DataFrame, languages: int) -> tuple[DataFrame, DataFrame]:
     """(host, host_prior) and (suffix, suffix_score): arrays of logarithms, a place per language."""
     n = [f"n{i}" for i in range(languages)]
     hosts = found.where("guess >= 0").groupBy("host", "domain", "suffix").agg(
-        *[F.count(F.when(F.col("guess") == i, 1)).alias(c) for i, c in enumerate(n)])
+        *[F.count(F.when(F.col("guess") == i, 1)).alias(c) for i, c in enumerate(n)]).checkpoint()
 
     def smoothed(table: DataFrame, above: DataFrame, on: list[str]) -> DataFrame:
         keys = [c for c in table.columns if c not in n]
@@ -119,6 +121,7 @@ def identify_language(docs: DataFrame, model: np.ndarray, languages: Sequence[st
     that is NULL or names none of the languages favours none. A host's domain is its
     last two labels. Repeated rows each get an answer; an empty table gives no rows.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("language", "confidence")
     columns = [F.col(f"`{c}`") for c in docs.columns]
 
@@ -148,6 +151,10 @@ def identify_language(docs: DataFrame, model: np.ndarray, languages: Sequence[st
         F.col("_host").alias("host"), F.substring_index("_host", ".", -2).alias("domain"),
         F.col("_suffix").alias("suffix"), guess.alias("guess")), len(model))
 
+    hosts, suffixes = (t.where(f"{c} != ''").withColumnRenamed(c, f"_{c}").checkpoint()
+                       for t, c in ((hosts, "host"), (suffixes, "suffix")))
+    hosts, suffixes = (F.broadcast(t) if t.count() <= SMALL_TABLE else t for t in (hosts, suffixes))
+
     known = F.col("_declared").isin(*languages)
     wrong = np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))
     declaration = F.array(*[F.when(~known | F.col("_declared").isNull(), 0.0)
@@ -163,8 +170,7 @@ def identify_language(docs: DataFrame, model: np.ndarray, languages: Sequence[st
     place = F.array_position("_all", highest).cast("int")
     clear = (F.element_at("_score", -1) < 0) & (place <= len(model)) & (F.col("confidence") >= min_confidence)
     return (
-        seen.join(hosts.where("host != ''").withColumnRenamed("host", "_host"), "_host", "left")
-        .join(suffixes.where("suffix != ''").withColumnRenamed("suffix", "_suffix"), "_suffix", "left")
+        seen.join(hosts, "_host", "left").join(suffixes, "_suffix", "left")
         .withColumn("_beside", beside)
         .withColumn("_all", F.zip_with("_score", F.concat("_beside", F.array(average)), lambda a, b: a + b))
         .withColumn("confidence", confidence)

@@ -347,12 +347,15 @@ def reason_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def embed_status_reasons(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Encode every reason with the built-in lexical encoder and publish the vector
-    table (in a new run folder of the shared folder unless ``store`` is given)."""
+    table (in a new run folder of the shared folder unless ``store`` is given).
+    Without any reason to encode, an existing table stays as it is."""
     from millpulse.session import run_folder
     from millpulse.sources.store import TableStore
 
     target = TableStore(spark, store or run_folder(spark, "embed_status_reasons"))
     fresh = vectors.embed_reasons(_fleet(spark, root).status_logs)
+    if fresh.isEmpty():
+        return fresh
     target.publish({"status_log_embeddings": fresh})
     return target.read("status_log_embeddings")
 

@@ -81,7 +81,7 @@ def gauge_values(readings: DataFrame, equipment: DataFrame, limits: DataFrame) -
     )
     return with_limits(shown, limits).select(
         "equipment_id", "param", F.col("id").alias("reading_id"),
-        F.date_format("ts", "yyyy-MM-dd'T'HH:mm").alias("minute"),
+        F.translate(F.substring(F.col("ts").cast("string"), 1, 16), " ", "T").alias("minute"),
         "value", "warning", "critical", "gauge_max",
         band("value", "warning", "critical").alias("band"))
 

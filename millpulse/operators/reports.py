@@ -157,7 +157,7 @@ def write_daily_report(report: DataFrame, path: str, on_exists: str = "overwrite
             action = "overwritten"
     ordered = (
         lines.withColumn("day", F.col("day").cast("string"))
-        .repartitionByRange("day", "_part", "equipment_id")
+        .repartition("day")  # one file per day
         .sortWithinPartitions("day", "_part", "equipment_id")
         .select("day", "value")
     )

@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpulse.llm.words import SLICE_BYTES, buffers, mix
+from millpulse.llm.words import SLICE_BYTES, buffers
 
-SIZES = (5, 8)  # bytes of an n-gram: short words with their ends, and parts of long ones
+# N-grams have 5 bytes (short words with their ends) and 8 (parts of long ones); by their
+# hashes they fall into this many cells.
 CELLS = 1 << 20
+_SPREAD = {5: np.uint64(0x9E3779B97F4A7C15), 8: np.uint64(0xD1342543DE82EF95)}
 # Labelled documents that the classifier learns from, at most about.
 TRAINING_ROWS = 100_000
 TRAINING_TASKS = 8
@@ -47,14 +49,14 @@ def _cells(texts: pa.Array, used: np.ndarray | None = None) -> Iterator[np.ndarr
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
-        x, own = _FOLD[data[offsets[row]:offsets[last]]], offsets[row:last + 1] - offsets[row]
+        own = offsets[row:last + 1] - offsets[row]
+        x = np.append(_FOLD[data[offsets[row]:offsets[last]]], np.zeros(8, np.uint64))
         cells, places = [], []
-        for size in SIZES:
-            n = max(0, len(x) - size + 1)
-            code = np.zeros(n, np.uint64)
-            for i in range(size):
-                code = code << np.uint64(8) | x[i:i + n]
-            cell = (mix(code + np.uint64(size)) >> np.uint64(44)).astype(np.int32)
+        pairs = x[:-1] << np.uint64(8) | x[1:]
+        fours = pairs[:-2] << np.uint64(16) | pairs[2:]
+        for size, code in ((5, fours[:-1] << np.uint64(8) | x[4:]), (8, fours[:-4] << np.uint64(32) | fours[4:])):
+            n = max(0, int(own[-1]) - size + 1)
+            cell = ((code[:n] * _SPREAD[size]) >> np.uint64(44)).astype(np.int32)
             at = np.arange(n) if used is None else np.flatnonzero(used[cell])
             text = np.searchsorted(own, at, "right") - 1
             whole = at + size <= own[text + 1]  # not across two texts

@@ -6,11 +6,14 @@ marker. Readers resolve each table through the newest commit marker, so they
 see either the old set of tables or the new one, never a mix, and a failed
 publish leaves no trace readers can see. Tables not replaced by a publish keep
 pointing at the version that last wrote them; nothing is copied or deleted.
+Every version has one place for its marker, so of two publishers that started
+from the same version, the second one fails instead of undoing the first. To
+read several tables of one version while others publish, take a ``snapshot``.
 
 Layout::
 
     <root>/v00000001-<token>/<table>/part-*.parquet
-    <root>/v00000001-<token>/_commit/part-*.parquet   # (version, table_name, location, stale)
+    <root>/commits/v00000001/part-*.parquet   # (version, table_name, location, stale)
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-COMMIT = "_commit"
+from millpulse.sources.tables import read_if_written
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("table_name", T.StringType()),
@@ -37,24 +40,20 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/v*/{COMMIT}")
-        except AnalysisException:
-            return None
-
     def catalog(self) -> list[tuple[int, str, str, bool]]:
         """Rows of the newest commit: (version, table, location, stale). Small: one
         row per table."""
-        commits = self._commits()
-        if commits is None:
-            return []
+        commits = read_if_written(self.spark, f"{self.root}/commits/v*", COMMIT_SCHEMA)
         newest = commits.agg(F.max("version")).first()[0]
         if newest is None:
             return []
         rows = commits.where(F.col("version") == newest).collect()
         return [(r.version, r.table_name, r.location, bool(r.stale)) for r in rows]
 
+    def snapshot(self) -> dict[str, DataFrame]:
+        """All tables of the newest version, by name; later publishes don't change them."""
+        return {table: self.spark.read.parquet(loc) for _, table, loc, _ in self.catalog()}
+
     def version(self) -> int:
         cat = self.catalog()
         return cat[0][0] if cat else 0
@@ -75,8 +74,9 @@ class TableStore:
                 sort_by: Mapping[str, tuple[str, ...]] | None = None) -> int:
         """Write ``tables`` as a new version and commit it; tables named in ``stale``
         stay readable but are flagged as needing a rebuild. Returns the version."""
-        current = {t: (loc, s) for _, t, loc, s in self.catalog()}
-        version = self.version() + 1
+        catalog = self.catalog()
+        current = {t: (loc, s) for _, t, loc, s in catalog}
+        version = (catalog[0][0] if catalog else 0) + 1
         # A unique suffix keeps a crashed, uncommitted attempt from blocking this one.
         vdir = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
@@ -89,5 +89,5 @@ class TableStore:
                 current[name] = (current[name][0], True)
         rows = [(version, t, loc, s) for t, (loc, s) in sorted(current.items())]
         marker = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-        marker.write.mode("errorifexists").parquet(f"{vdir}/{COMMIT}")
+        marker.write.mode("errorifexists").parquet(f"{self.root}/commits/v{version:08d}")
         return version

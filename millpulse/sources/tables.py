@@ -7,7 +7,9 @@ filters and column choices made later reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millpulse.schemas import TABLES
 
@@ -25,6 +27,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet dataset that may not be there yet, which counts as no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Fleet:
     """Lazy accessor for the tables of one fleet folder: ``Fleet(spark, root).equipment``."""
 

@@ -27,7 +27,9 @@ TABLES = ("equipment", "status_logs", "sensor_readings")
 def _registry(spark: SparkSession, out: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{out}/registry")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

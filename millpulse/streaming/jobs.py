@@ -61,7 +61,7 @@ def stream_status_dwell(spark: SparkSession, root: str, out: str | None = None)
     out = _folder(spark, "stream_status_dwell", out)
     src = live.read_stream(spark, _source(root, "status_logs"), STATUS_LOGS)
     live.start_status_dwell(src, out, f"{out}/_checkpoint").awaitTermination()
-    return live.read_changelog(spark, out, ["equipment_id", "status"], live.DWELL_SCHEMA)
+    return live.read_status_dwell(spark, out)
 
 
 def stream_moving_average_anomalies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

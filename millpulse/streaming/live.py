@@ -17,14 +17,12 @@ Two sink shapes are used:
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,8 +32,7 @@ from millpulse.functions.columns import band, clean_measures, nan_to_null, unpiv
 from millpulse.operators.limits import with_limits
 from millpulse.operators.readings import READING_COLS
 from millpulse.schemas import PARAMS
-
-FAR_FUTURE = dt.datetime(9999, 12, 31)
+from millpulse.sources.tables import read_if_written
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -48,6 +45,14 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
+def _schema(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+_LONG, _TIME, _TEXT, _DAY = T.LongType(), T.TimestampNTZType(), T.StringType(), T.DateType()
+_BATCH_FIELDS = {"batch": _LONG, "attempt": _TEXT}
+
+
 # --- change-log sink for revised keyed results ---------------------------------
 
 def _write_changes(out: str) -> Callable[[DataFrame, int], None]:
@@ -65,15 +70,16 @@ def start_changelog(result: DataFrame, out: str, checkpoint: str, trigger: dict
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _read_changes(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """All rows of a change log with their batch and attempt; none before the first batch."""
+    full = T.StructType(schema.fields + _schema(**_BATCH_FIELDS).fields)
+    return read_if_written(spark, f"{out}/changes", full)
+
+
 def read_changelog(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Current rows of a change log: per key, the row from the newest batch."""
     cols = [f.name for f in schema.fields]
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
-                                               T.StructField("attempt", T.StringType())])
-    try:
-        changes = spark.read.schema(full).parquet(f"{out}/changes")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    changes = _read_changes(spark, out, schema)
     value = F.struct(*[F.col(c) for c in cols if c not in keys])
     latest = changes.groupBy(*keys).agg(F.max_by(value, F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols if c not in keys])
@@ -148,54 +154,70 @@ def threshold_alerts(reading_stream: DataFrame, equipment: DataFrame, limits: Da
 
 # --- dwell over closed intervals -------------------------------------------------
 
-DWELL_SCHEMA = T.StructType([T.StructField("equipment_id", T.LongType()), T.StructField("status", T.StringType()),
-                             T.StructField("minutes", T.DoubleType()), T.StructField("n_intervals", T.LongType())])
+_ENTRY_SCHEMA = _schema(id=_LONG, equipment_id=_LONG, ts=_TIME, status=_TEXT, **_BATCH_FIELDS, day=_DAY)
+_DWELL_DAY_SCHEMA = _schema(equipment_id=_LONG, day=_DAY, status=_TEXT, us=_LONG, n=_LONG,
+                            first_ts=_TIME, last_ts=_TIME, last_id=_LONG)
 
 
 def start_status_dwell(log_stream: DataFrame, out: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Minutes per machine and status over closed intervals, revised as entries arrive.
 
-    Each micro-batch appends its entries to an entry table under ``out`` and
-    recomputes the closed intervals of just the machines it touched, so a late
-    entry splits the interval it falls into. The entry table is the per-machine
-    state; it is written with the batch id and committed by the change log.
+    The state under ``out`` has two parts: all entries, in a folder per day, and a change
+    log with a row per machine, day and status that sums the intervals within the day. A
+    micro-batch reads the days its entries fall on and revises the machines it touched
+    there, so a late entry splits the interval it falls into. ``read_status_dwell`` adds
+    the intervals between days. Every entry belongs to some row of the change log, so a
+    batch with entries always leaves rows there, and these commit its entries.
     """
-    from millpulse.operators.status import log_sequence
-
-    spark = log_stream.sparkSession
-    entries_dir = f"{out}/entries"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        token = uuid.uuid4().hex[:12]
-        cols = ["id", "equipment_id", "ts", "old_status", "new_status", "reason"]
-        batch.select(*cols).write.mode("errorifexists").parquet(
-            f"{entries_dir}/batch={batch_id}/attempt={token}")
-        committed = _committed_batches(spark, out)
-        entries = (spark.read.parquet(entries_dir)
-                   .join(committed, ["batch", "attempt"], "left_semi")
-                   .unionByName(spark.read.parquet(f"{entries_dir}/batch={batch_id}/attempt={token}")
-                                .withColumn("batch", F.lit(batch_id).cast("long"))
-                                .withColumn("attempt", F.lit(token)))
-                   .dropDuplicates(["id"]))
-        touched = batch.select("equipment_id").distinct()
-        seq = log_sequence(entries.join(touched, "equipment_id", "left_semi").select(*cols), FAR_FUTURE)
-        closed = seq.where(F.col("next_ts").isNotNull()).withColumn(
-            "_us", F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("next_ts")))
-        dwell = closed.groupBy("equipment_id", F.col("new_status").alias("status")).agg(
-            (F.sum("_us").cast("double") / F.lit(60_000_000.0)).alias("minutes"),
-            F.count("*").alias("n_intervals"))
-        dwell.write.mode("errorifexists").parquet(f"{out}/changes/batch={batch_id}/attempt={token}")
+        spark = batch.sparkSession
+        attempt = uuid.uuid4().hex[:12]
+        batch.where("ts is not null").select(
+            "id", "equipment_id", "ts", F.col("new_status").alias("status"), F.to_date("ts").alias("day"),
+        ).repartition("day").write.partitionBy("day").parquet(f"{out}/entries/batch={batch_id}/attempt={attempt}")
+
+        # A batch that was stopped and replayed has several equal attempts; one counts.
+        earlier = _read_changes(spark, out, _DWELL_DAY_SCHEMA).where(F.col("batch") < batch_id)
+        counted = earlier.groupBy("batch").agg(F.max("attempt").alias("attempt")).unionByName(
+            spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string"))
+        entries = spark.read.schema(_ENTRY_SCHEMA).parquet(f"{out}/entries")
+        touched = entries.where((F.col("batch") == batch_id) & (F.col("attempt") == attempt)).select(
+            F.col("equipment_id").alias("_machine"), F.col("day").alias("_day")).distinct()
+        days = [r[0] for r in touched.select("_day").distinct().collect()]
+        order = Window.partitionBy("equipment_id", "day").orderBy("ts", "id")
+        (
+            entries.where(F.col("day").isin(days)).join(counted, ["batch", "attempt"], "left_semi")
+            .join(touched, F.col("equipment_id").eqNullSafe(F.col("_machine")) & (F.col("day") == F.col("_day")), "left_semi")
+            .withColumn("_next", F.lead("ts").over(order))
+            .groupBy("equipment_id", "day", "status")
+            .agg(F.coalesce(F.sum(F.timestamp_diff("MICROSECOND", "ts", "_next")), F.lit(0)).alias("us"),
+                 F.count("_next").alias("n"), F.min("ts").alias("first_ts"),
+                 F.max(F.struct("ts", "id")).alias("_last"))
+            .select("equipment_id", "day", "status", "us", "n", "first_ts",
+                    F.col("_last.ts").alias("last_ts"), F.col("_last.id").alias("last_id"))
+            .write.parquet(f"{out}/changes/batch={batch_id}/attempt={attempt}")
+        )
 
     writer = (log_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _committed_batches(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return (spark.read.parquet(f"{out}/changes").select(F.col("batch").cast("long"), "attempt").distinct())
-    except AnalysisException:
-        return spark.createDataFrame([], "batch long, attempt string")
+def read_status_dwell(spark: SparkSession, out: str) -> DataFrame:
+    """Minutes and number of closed intervals per machine and status so far. The window
+    that closes a day's last interval sees one row per day of a machine."""
+    days = read_changelog(spark, out, ["equipment_id", "day", "status"], _DWELL_DAY_SCHEMA)
+    ends = days.groupBy("equipment_id", "day").agg(
+        F.min("first_ts").alias("first_ts"), F.max(F.struct("last_ts", "last_id", "status")).alias("_last"))
+    following = F.lead("first_ts").over(Window.partitionBy("equipment_id").orderBy("day"))
+    between = ends.withColumn("_next", following).where("_next is not null").select(
+        "equipment_id", "_last.status", F.timestamp_diff("MICROSECOND", "_last.last_ts", "_next").alias("us"),
+        F.lit(1).cast("long").alias("n"))
+    return (
+        days.select("equipment_id", "status", "us", "n").unionByName(between).groupBy("equipment_id", "status")
+        .agg((F.sum("us") / F.lit(60_000_000.0)).alias("minutes"), F.sum("n").alias("n_intervals"))
+        .where("n_intervals > 0")
+    )
 
 
 # --- per-machine sequential state --------------------------------------------------

@@ -9,6 +9,8 @@ import zipfile
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from millpulse import jobs
@@ -16,6 +18,7 @@ from millpulse.operators import readings as R
 from millpulse.operators import status as S
 from millpulse.operators.limits import classify_readings
 from millpulse.schemas import SENSOR_READINGS, STATUS_LOGS
+from millpulse.sources.store import TableStore
 from millpulse.sources.tables import Fleet
 from millpulse.streaming import live
 
@@ -91,8 +94,8 @@ def test_stream_alerts_and_dwell_match_batch(spark, sf001):
     _split_files(f.status_logs, lsrc, 5, seed=4)
     dout = tempfile.mkdtemp(prefix="stream-out-")
     live.start_status_dwell(live.read_stream(spark, lsrc, STATUS_LOGS, 2), dout, f"{dout}/_cp").awaitTermination()
-    got = live.read_changelog(spark, dout, ["equipment_id", "status"], live.DWELL_SCHEMA)
-    seq = S.log_sequence(f.status_logs, live.FAR_FUTURE).where(F.col("next_ts").isNotNull())
+    got = live.read_status_dwell(spark, dout)
+    seq = S.log_sequence(f.status_logs).where(F.col("next_ts").isNotNull())
     want = (seq.withColumn("_us", F.timestamp_diff("MICROSECOND", "ts", "next_ts"))
             .groupBy("equipment_id", F.col("new_status").alias("status"))
             .agg((F.sum("_us") / 60_000_000.0).alias("minutes"), F.count("*").alias("n_intervals")))
@@ -101,6 +104,34 @@ def test_stream_alerts_and_dwell_match_batch(spark, sf001):
     assert joined.where((F.abs(F.col("minutes") - F.col("m2")) > 1e-6) | (F.col("n_intervals") != F.col("n2"))).count() == 0
 
 
+def test_dwell_counts_entries_that_arrive_alone(spark):
+    # Made-up log: every entry is a micro-batch of its own, out of order, over two days.
+    src, out = tempfile.mkdtemp(prefix="stream-src-") + "/logs", tempfile.mkdtemp(prefix="stream-out-")
+    log = [(3, "02 00:30", "stopped"), (1, "01 22:30", "fault"), (2, "01 23:30", "running"), (4, "01 23:00", "fault")]
+    for i, (log_id, ts, status) in enumerate(log):
+        row = spark.createDataFrame([(log_id, 7, f"2026-03-{ts}:00", None, status, None)],
+                                    "id long, equipment_id long, ts string, old_status string, new_status string, reason string")
+        row.withColumn("ts", F.col("ts").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(src)
+        if i % 2:  # each further run resumes from the checkpoint
+            live.start_status_dwell(live.read_stream(spark, src, STATUS_LOGS, 1), out, f"{out}/_cp").awaitTermination()
+    got = {tuple(r) for r in live.read_status_dwell(spark, out).collect()}
+    assert got == {(7, "fault", 60.0, 2), (7, "running", 60.0, 1)}
+
+
+def test_store_snapshot_and_two_publishers(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    old, new = spark.range(1), spark.range(2)
+    store.publish({"a": old, "b": old})
+    before = store.snapshot()
+    other = TableStore(spark, store.root)
+    other.catalog = lambda seen=store.catalog(): seen  # has looked before the next publish
+    store.publish({"a": new, "b": new})
+    assert [before[t].count() for t in "ab"] == [1, 1] and store.read("a").count() == 2
+    with pytest.raises(AnalysisException):
+        other.publish({"a": old})
+    assert store.read("a").count() == 2
+
+
 def test_stream_fault_alerts_and_anomalies_in_id_order(spark, sf001):
     f = Fleet(spark, sf001)
     src = tempfile.mkdtemp(prefix="stream-src-") + "/logs"

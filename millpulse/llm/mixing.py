@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from millpulse.session import ensure_checkpoint_dir
 
 PARTS = 4096  # of a leaf's seeded order; each is summed on its own
+SMALL_TREE = 100_000  # leaves whose budgets are broadcast; more are joined by a shuffle
 
 
 def count_words(text: str = "text") -> Column:
@@ -62,6 +63,13 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     return leaves.join(nodes.withColumnRenamed("_given", "budget"), list(levels)).select(*levels, "capacity", "budget")
 
 
+def _per_leaf(plan: DataFrame) -> DataFrame:
+    """Store a table with a row per leaf, so that documents can be joined with it as they
+    are: a small one is broadcast, and for a large one Spark can split a leaf with many rows."""
+    plan = plan.checkpoint()
+    return F.broadcast(plan) if plan.count() <= SMALL_TREE else plan
+
+
 def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
                 share: float = 0.5, max_epochs: int = 4, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """Draw documents so that the tree's branches hold their target weights of all tokens.
@@ -89,9 +97,9 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
     leaves = slim.groupBy(*names).agg(F.sum("_tokens").alias("_all"))
     total = leaves.agg(F.sum("_all")).first()[0] or 0
     plan = leaf_budgets(leaves.withColumn("capacity", F.col("_all") * max_epochs), names, by_name, total * share)
-    plan = plan.select(*names, F.floor(F.col("budget") * max_epochs / F.col("capacity")).alias("_whole"),
-                       (F.col("capacity") / max_epochs).alias("_all"), "budget").withColumn(
-        "_rest", F.col("budget") - F.col("_whole") * F.col("_all")).drop("_all", "budget").checkpoint()
+    whole = F.floor(F.col("budget") * max_epochs / F.col("capacity"))
+    plan = _per_leaf(plan.select(*names, whole.alias("_whole"),
+                                 (F.col("budget") - whole * (F.col("capacity") / max_epochs)).alias("_rest")))
 
     # The last pass's order, in parts: sums of whole parts find the one where the budget
     # ends, and only that part's rows are summed one by one.
@@ -99,7 +107,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
     part = F.shiftrightunsigned(place, 52)
     ordered = slim.join(plan, names).withColumn("_place", place).withColumn("_part", part)
     running = Window.partitionBy(*names).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
+    last = _per_leaf(
         ordered.groupBy(*names, "_rest", "_part").agg(F.sum("_tokens").alias("_sum"))
         .withColumn("_before", F.coalesce(F.sum("_sum").over(running), F.lit(0)))
         .where("_before <= _rest").groupBy(*names).agg(F.max("_part").alias("_part"), F.max("_before").alias("_before"))
@@ -110,7 +118,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
         .withColumn("_up_to", F.col("_before") + F.sum("_tokens").over(inside))
         .where("_up_to <= _rest").groupBy(*names).agg(F.max("_place").alias("_end"))
     )
-    plan = plan.join(last.select(*names, F.col("_part").alias("_last")), names, "left").join(ends, names, "left")
+    last = last.select(*names, F.col("_part").alias("_last"))
+    plan = _per_leaf(plan.join(last, names, "left").join(ends, names, "left"))
 
     drawn = keyed.join(plan, names).withColumn("_id", identity).withColumn("_place", place)
     in_last = (part < F.col("_last")) | ((part == F.col("_last")) & (F.col("_place") <= F.col("_end")))

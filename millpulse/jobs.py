@@ -50,6 +50,11 @@ def status_dwell(spark: SparkSession, root: str) -> DataFrame:
     return status.status_dwell(_fleet(spark, root).status_logs, AS_OF)
 
 
+def status_dwell_by_day_and_type(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return status.status_dwell_by_day_and_type(f.status_logs, f.equipment, AS_OF)
+
+
 def status_distribution(spark: SparkSession, root: str) -> DataFrame:
     f = _fleet(spark, root)
     return status.status_distribution(f.equipment, f.status_logs)
@@ -194,6 +199,11 @@ def gauge_values(spark: SparkSession, root: str) -> DataFrame:
     return limits.gauge_values(f.sensor_readings, f.equipment, f.sensor_limits)
 
 
+def selection_gauges(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return limits.selection_gauges(f.sensor_readings, f.reading_selections)
+
+
 def equipment_dashboard(spark: SparkSession, root: str) -> DataFrame:
     f = _fleet(spark, root)
     return limits.equipment_dashboard(f.equipment, f.status_logs, f.sensor_readings, f.sensor_limits)
@@ -386,6 +396,11 @@ def load_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.WorkbookLoad(_fleet(spark, root).workbook_files).sensor_readings()
 
 
+def quarantined_workbook_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that the loaders refused, with its cause, for plants to correct."""
+    return workbooks.WorkbookLoad(_fleet(spark, root).workbook_files).quarantine().drop("table_name")
+
+
 def verify_counts(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.verify_counts(workbooks.WorkbookLoad(_fleet(spark, root).workbook_files))
 

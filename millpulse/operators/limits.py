@@ -9,15 +9,25 @@ broadcast-joined, when the machine table is small enough) only once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpulse.functions.columns import band, clean_measures, status_colour, unpivot_params
-from millpulse.operators.readings import READING_COLS, available_sensors, latest_readings
+from millpulse.operators.readings import READING_COLS, available_sensors, latest_readings, readings_at
 from millpulse.operators.status import update_equipment_status
 from millpulse.plans.sequence import ROLE, carry_last, chunk_window, time_chunk, with_halo
 from millpulse.schemas import DEFAULT_CRITICAL, DEFAULT_WARNING, GAUGE_FACTOR
 
+# Warning limit, critical limit and gauge end where one set serves all machines.
+FLEET_LIMITS = {
+    "temperature": (80.0, 120.0, 300.0),
+    "vibration": (3.0, 5.0, 10.0),
+    "rpm": (1500.0, 2000.0, 3000.0),
+    "power_kw": (30.0, 40.0, 50.0),
+}
+
 
 def _limits(limits: DataFrame) -> DataFrame:
     # One row per (type, parameter): a bounded table, safe to broadcast.
@@ -86,6 +96,25 @@ def gauge_values(readings: DataFrame, equipment: DataFrame, limits: DataFrame) -
         band("value", "warning", "critical").alias("band"))
 
 
+def selection_gauges(readings: DataFrame, selections: DataFrame,
+                     limits: Mapping[str, tuple[float, float, float]] = FLEET_LIMITS) -> DataFrame:
+    """Gauges for every picked machine and time, with one set of limits (warning,
+    critical, gauge_max per parameter) for the whole fleet. Missing values show as 0
+    with ``no_data`` set; machines without readings have all gauges as well."""
+    picked = readings_at(readings, selections).select("selection_id", "reading_id", *limits)
+    gauges = F.array(*[
+        F.struct(F.lit(p).alias("param"), F.col(p).alias("_value"), F.lit(w).alias("warning"),
+                 F.lit(c).alias("critical"), F.lit(g).alias("gauge_max"))
+        for p, (w, c, g) in limits.items()])
+    return (
+        selections.select("selection_id", "equipment_id").join(picked, "selection_id", "left")
+        .select("selection_id", "equipment_id", "reading_id", F.inline(gauges))
+        .select("selection_id", "param", "equipment_id", "reading_id",
+                F.coalesce("_value", F.lit(0.0)).alias("value"), F.col("_value").isNull().alias("no_data"),
+                "warning", "critical", "gauge_max", band("_value", "warning", "critical").alias("band"))
+    )
+
+
 def equipment_dashboard(equipment: DataFrame, logs: DataFrame, readings: DataFrame,
                         limits: DataFrame) -> DataFrame:
     """Per machine: details, derived status and colour, latest reading time and the

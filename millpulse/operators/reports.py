@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millpulse.functions.columns import MICROS_PER_MINUTE
 from millpulse.operators.production import daily_production
 from millpulse.operators.readings import daily_sensor_stats
-from millpulse.operators.status import status_intervals
+from millpulse.operators.status import split_at_midnight, status_intervals
 
 REPORT_COLUMNS = ["equipment_id", "day", "running_minutes", "down_minutes", "fault_minutes",
                   "utilisation", "stops", "faults", "production", "avg_temperature",
@@ -38,24 +38,11 @@ def daily_operations_report(equipment: DataFrame, logs: DataFrame, readings: Dat
     grid = equipment.select(F.col("id").alias("equipment_id"),
                             F.explode(F.sequence(lo, hi)).alias("day"))
 
-    iv = status_intervals(logs, as_of, detail=True).select("equipment_id", "status", "start_ts", "end_ts")
-    # Days an interval overlaps: from its start day to the day holding its last instant.
-    last_instant_day = F.to_date(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
-    touched = (
-        iv.where(F.col("end_ts") > F.col("start_ts"))
-        .withColumn("_d0", F.greatest(F.to_date("start_ts"), lo))
-        .withColumn("_d1", F.least(last_instant_day, hi))
-        .where(F.col("_d0") <= F.col("_d1"))
-        .withColumn("day", F.explode(F.sequence("_d0", "_d1")))
-    )
-    day_start = F.col("day").cast("timestamp_ntz")
-    day_end = F.date_add("day", 1).cast("timestamp_ntz")
-    clipped = touched.withColumn(
-        "_us", F.timestamp_diff("MICROSECOND", F.greatest("start_ts", day_start), F.least("end_ts", day_end)))
+    clipped = split_at_midnight(status_intervals(logs, as_of), first_day, last_day)
     time_in = clipped.groupBy("equipment_id", "day").agg(
-        F.sum(F.when(F.col("status") == "running", F.col("_us"))).alias("_run"),
-        F.sum(F.when(F.col("status") != "running", F.col("_us"))).alias("_down"),
-        F.sum(F.when(F.col("status") == "fault", F.col("_us"))).alias("_fault"),
+        F.sum(F.when(F.col("status") == "running", F.col("day_micros"))).alias("_run"),
+        F.sum(F.when(F.col("status") != "running", F.col("day_micros"))).alias("_down"),
+        F.sum(F.when(F.col("status") == "fault", F.col("day_micros"))).alias("_fault"),
     )
 
     events = (

@@ -1,30 +1,27 @@
 """Similarity search over status-change reason vectors.
 
 Exact search scores every query against every corpus vector, as the dashboard
-does. The query set is small and its size is checked before it is broadcast;
-the corpus is scored where it lies, in Arrow batches with NumPy matrix
-products (``mapInPandas``), and only pairs that pass the threshold leave the
-scan. Metadata joins happen after scoring, on the surviving hits.
-
-Ranks over a query's hits use ``rank_hits``: hits are bucketed by similarity,
-bucket sizes are summed per query (a table of at most queries x buckets rows)
-and rows are numbered inside (query, bucket) groups, so one query with a huge
-hit list is still ranked by many tasks.
+does. Queries are broadcast in blocks of a fixed size; the corpus is scored
+where it lies, in Arrow batches with NumPy matrix products (``mapInPandas``),
+and only pairs that pass the threshold leave the scan. Metadata joins happen
+after scoring, on the surviving hits, which ``rank_hits`` ranks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_BROADCAST_QUERIES = 100_000
-RANK_BUCKETS = 1024
+from millpulse.session import ensure_checkpoint_dir
+
+QUERY_BLOCK = 1024  # queries that are broadcast and scored at once
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -46,13 +43,16 @@ def search_corpus(embeddings: DataFrame, logs: DataFrame, equipment: DataFrame)
     )
 
 
+def _query_blocks(queries: DataFrame, size: int) -> list[DataFrame]:
+    """``queries`` in blocks of about ``size`` rows."""
+    blocks = math.ceil(queries.count() / size)
+    if blocks <= 1:
+        return [queries]
+    return [queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == i) for i in range(blocks)]
+
+
 def _query_matrix(queries: DataFrame, id_col: str = "query_id") -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Valid query vectors grouped by length: {dim: (ids, float64 matrix)}.
-    The query table is bounded; its size is checked before it is collected."""
-    n = queries.count()
-    if n > MAX_BROADCAST_QUERIES:
-        raise ValueError(f"{n} queries exceed the broadcast bound of {MAX_BROADCAST_QUERIES}; "
-                         "score them in batches")
+    """Valid query vectors of one block, by length: {dim: (ids, float64 matrix)}."""
     rows = queries.select(id_col, "embedding").collect()
     by_dim: dict[int, list[tuple[int, list[float]]]] = {}
     for r in rows:
@@ -80,14 +80,22 @@ def _cosine_block(c: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def score_pairs(corpus: DataFrame, queries: DataFrame, threshold: float | None = 0.0,
-                per_query_limit: int | None = None) -> DataFrame:
+                per_query_limit: int | None = None, query_block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, status_log_id, similarity) for every scored pair with
     ``similarity >= threshold`` (all scored pairs when ``threshold`` is None).
 
     A pair is scored when both vectors have the same length and no NaN. With
     ``per_query_limit`` each batch keeps only its best pairs per query (by
-    similarity, then id), a partial top-k that the caller finishes.
+    similarity, then id), a partial top-k that the caller finishes. Any number of
+    queries is scored, about ``query_block`` in each pass over the corpus.
     """
+    parts = [_score_block(corpus, block, threshold, per_query_limit) for block in _query_blocks(queries, query_block)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _score_block(corpus: DataFrame, queries: DataFrame, threshold: float | None,
+                 per_query_limit: int | None) -> DataFrame:
+    """``score_pairs`` for one block of queries, which is broadcast."""
     spark = corpus.sparkSession
     qmat = _query_matrix(queries)
     bq = spark.sparkContext.broadcast(qmat)
@@ -124,44 +132,40 @@ def score_pairs(corpus: DataFrame, queries: DataFrame, threshold: float | None =
     return corpus.select("status_log_id", "embedding").mapInPandas(score, SCORE_SCHEMA)
 
 
-def cosine_bucket(score: Column, buckets: int = RANK_BUCKETS) -> Column:
-    """Bucket of a score in [-1, 1]; higher scores get lower buckets."""
-    return F.floor((F.lit(1.0) - score) * F.lit(buckets / 2.0)).cast("long")
-
-
-def positive_bucket(score: Column, per_unit: int = 256) -> Column:
-    """Bucket of a non-negative, unbounded score (such as BM25); higher is lower."""
-    return F.floor(-F.log1p(score) * F.lit(per_unit)).cast("long")
-
-
 def rank_hits(hits: DataFrame, group: str = "query_id", score: str = "similarity",
-              tiebreak: str = "status_log_id",
-              bucket_of: Callable[[Column], Column] = cosine_bucket) -> DataFrame:
+              tiebreak: str = "status_log_id") -> DataFrame:
     """Add ``rank`` (1.., by ``score`` descending then ``tiebreak`` ascending) within
-    each ``group``, without putting a whole group into one task. ``bucket_of`` maps
-    a score to a bucket number that never increases as the score grows."""
-    b = bucket_of(F.col(score))
-    keyed = hits.withColumn("_bucket", b)
-    sizes = keyed.groupBy(group, "_bucket").agg(F.count("*").alias("_n"))
-    w = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group, "_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(group, "_bucket").orderBy(F.col(score).desc(), F.col(tiebreak).asc())
+    each ``group``, and ``hits``, the group's size.
+
+    The rows are range-partitioned by all three columns and checkpointed once. A row's
+    rank is its place in that order less the place of its group's first row, so neither
+    a large group nor many equal scores have to fit into one task."""
+    ensure_checkpoint_dir(hits.sparkSession)
+    order = [F.col(group), F.col(score).desc(), F.col(tiebreak)]
+    at = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row in it
+    placed = (
+        hits.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at)
+        .withColumns({"_part": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))})
+        .checkpoint()
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    starts = placed.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    placed = placed.join(F.broadcast(starts), "_part").withColumn("_at", F.col("_at") + F.col("_start"))
+    groups = placed.groupBy(group).agg(F.min("_at").alias("_first"), F.count("*").alias("hits"))
     return (
-        keyed.join(offsets, [group, "_bucket"])
-        .withColumn("rank", (F.col("_offset") + F.row_number().over(inner)).cast("int"))
-        .drop("_bucket", "_offset")
+        placed.join(groups, group)
+        .withColumn("rank", (F.col("_at") - F.col("_first") + 1).cast("int"))
+        .drop("_part", "_at", "_start", "_first")
     )
 
 
 def semantic_search(queries: DataFrame, corpus: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Hits with cosine similarity at or above ``threshold``, best first per query,
     with percent, machine, time, transition, reason and the query's hit count."""
-    hits = score_pairs(corpus, queries, threshold)
-    ranked = rank_hits(hits)
-    counts = hits.groupBy("query_id").agg(F.count("*").alias("hits"))
     meta = corpus.select("status_log_id", "name", "ts", "transition", "reason")
     return (
-        ranked.join(meta, "status_log_id").join(F.broadcast(counts), "query_id")
+        rank_hits(score_pairs(corpus, queries, threshold)).join(meta, "status_log_id")
         .select("query_id", "rank", "status_log_id", "similarity",
                 F.round(F.col("similarity") * 100, 1).alias("percent"),
                 "name", "ts", "transition", "reason", "hits")
@@ -183,16 +187,22 @@ def top_k_similar(queries: DataFrame, corpus: DataFrame, k: int = 5, threshold:
 def evaluate_retrieval(cases: DataFrame, queries: DataFrame, corpus: DataFrame,
                        min_similarity: float = 0.55) -> DataFrame:
     """Per labelled case: best rank and similarity of the expected reason among the
-    query's hits (threshold 0), and whether both meet their limits."""
+    query's hits (threshold 0), and whether both meet their limits.
+
+    Only the best hit with the expected text is looked for; its rank is one more than
+    the number of the query's hits ahead of it."""
+    ensure_checkpoint_dir(corpus.sparkSession)
     asked = queries.join(cases.select("query_id").distinct(), "query_id", "left_semi")
-    ranked = rank_hits(score_pairs(corpus, asked, 0.0))
-    texts = corpus.select("status_log_id", "reason")
+    hits = score_pairs(corpus, asked, 0.0).checkpoint()
+    place = F.struct((-F.col("similarity")).alias("s"), F.col("status_log_id").alias("id"))
+    best = (
+        cases.select("case_id", "query_id", F.col("expected_reason").alias("reason"))
+        .join(hits.join(corpus.select("status_log_id", "reason"), "status_log_id"), ["query_id", "reason"])
+        .groupBy("case_id", "query_id").agg(F.min(place).alias("_place"))
+    )
     found = (
-        cases.join(ranked, "query_id")
-        .join(texts, "status_log_id")
-        .where(F.col("reason") == F.col("expected_reason"))
-        .groupBy("case_id")
-        .agg(F.min_by(F.struct("rank", "similarity"), F.col("rank")).alias("_best"))
+        hits.join(best, "query_id").where(place <= F.col("_place"))
+        .groupBy("case_id").agg(F.struct(F.count("*").alias("rank"), F.min("similarity").alias("similarity")).alias("_best"))
     )
     out = cases.join(found, "case_id", "left")
     rank_ok = F.coalesce(F.col("_best.rank") <= F.col("max_rank"), F.lit(False))
@@ -241,12 +251,15 @@ def hybrid_search(queries: DataFrame, corpus: DataFrame, k: int = 10, k1: float
     weight = idf * F.col("tf") * F.lit(k1 + 1.0) / (F.col("tf") + norm)
     bm25 = (
         qterms.join(dfreq, "term").join(tf, "term").join(dl, "status_log_id")
-        .groupBy("query_id", "status_log_id").agg(F.sum(weight).alias("bm25"))
+        # Summed in a fixed order, so that documents with equal text tie exactly.
+        .groupBy("query_id", "status_log_id").agg(F.sort_array(F.collect_list(weight)).alias("_weights"))
+        .select("query_id", "status_log_id",
+                F.aggregate("_weights", F.lit(0.0), lambda total, w: total + w).alias("bm25"))
         .where(F.col("bm25") > 0)
     )
-    keyword = rank_hits(bm25, score="bm25", bucket_of=positive_bucket).withColumnRenamed("rank", "_rk")
+    keyword = rank_hits(bm25, score="bm25").withColumnRenamed("rank", "_rk").drop("hits")
     vector = (rank_hits(score_pairs(docs, queries, None))
-              .withColumnsRenamed({"rank": "_rv", "similarity": "cosine"}))
+              .withColumnsRenamed({"rank": "_rv", "similarity": "cosine"}).drop("hits"))
     fused_score = (F.coalesce(F.lit(1.0) / (F.lit(rrf_k) + F.col("_rk")), F.lit(0.0))
                    + F.coalesce(F.lit(1.0) / (F.lit(rrf_k) + F.col("_rv")), F.lit(0.0)))
     both = keyword.join(vector, ["query_id", "status_log_id"], "full").withColumn("fused", fused_score)

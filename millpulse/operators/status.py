@@ -135,6 +135,36 @@ def status_dwell(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFra
     )
 
 
+def split_at_midnight(intervals: DataFrame, first_day: dt.date | None = None,
+                      last_day: dt.date | None = None) -> DataFrame:
+    """Each interval once per calendar ``day`` it touches, from ``first_day`` to
+    ``last_day``, with ``day_micros``, its length within that day. Intervals of no
+    length touch no day."""
+    # greatest and least pass over NULL, an open end of the range.
+    first = F.greatest(F.to_date("start_ts"), F.lit(first_day).cast("date"))
+    last = F.least(F.to_date(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_day).cast("date"))
+    touched = intervals.where((F.col("end_ts") > F.col("start_ts")) & (first <= last)).withColumn(
+        "day", F.explode(F.sequence(first, last)))
+    day_start, day_end = F.col("day").cast("timestamp_ntz"), F.date_add("day", 1).cast("timestamp_ntz")
+    return touched.withColumn("day_micros", F.timestamp_diff(
+        "MICROSECOND", F.greatest("start_ts", day_start), F.least("end_ts", day_end)))
+
+
+def status_dwell_by_day_and_type(logs: DataFrame, equipment: DataFrame,
+                                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Minutes that the machines of each type spent in each status per day, how many
+    machines did, and the share of the type's observed time that day. Machines missing
+    from ``equipment`` have the type NULL."""
+    per_machine = split_at_midnight(status_intervals(logs, as_of)).groupBy("equipment_id", "day", "status").agg(
+        F.sum("day_micros").alias("_micros"))
+    types = equipment.select(F.col("id").alias("equipment_id"), "equipment_type")
+    rows = per_machine.join(types, "equipment_id", "left").groupBy("equipment_type", "day", "status").agg(
+        F.sum("_micros").alias("_micros"), F.count_distinct("equipment_id").alias("machines"))
+    whole = F.sum("_micros").over(Window.partitionBy("equipment_type", "day"))
+    return rows.select("equipment_type", "day", "status", (F.col("_micros") / F.lit(MICROS_PER_MINUTE)).alias("minutes"),
+                       "machines", (F.col("_micros") / whole).alias("share"))
+
+
 def status_distribution(equipment: DataFrame, logs: DataFrame) -> DataFrame:
     """Machines and share per current status, per machine type and for the whole
     fleet (``equipment_type`` NULL)."""

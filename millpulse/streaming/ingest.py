@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millpulse.sources.workbooks import WorkbookLoad, check_workbook_layout
+from millpulse.sources.workbooks import QUARANTINE, WorkbookLoad, check_workbook_layout
 
 ORDER = ("received_at", "file_name")
 TABLES = ("equipment", "status_logs", "sensor_readings")
@@ -45,7 +45,7 @@ def read_ingest_log(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_ingested_table(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """Rows of one fleet table loaded so far (committed attempts only)."""
+    """Rows of one fleet table, or of ``quarantined_rows``, so far (committed attempts only)."""
     reg = _registry(spark, out)
     rows = spark.read.parquet(f"{out}/tables/{name}")
     if reg is None:
@@ -90,7 +90,9 @@ def _process(out: str):
                 F.count("*").alias({"equipment": "machines", "status_logs": "logs",
                                     "sensor_readings": "readings"}[name]))
             counts = per_file if counts is None else counts.join(per_file, "file_name", "full")
-        quarantined = load.quarantine().groupBy("file_name").agg(F.count("*").alias("quarantined"))
+        path = f"{out}/tables/{QUARANTINE}/batch={batch_id}/attempt={token}"
+        load.quarantine().write.mode("errorifexists").parquet(path)
+        quarantined = spark.read.parquet(path).groupBy("file_name").agg(F.count("*").alias("quarantined"))
         problems = check_workbook_layout(files).select("file_name").distinct().withColumn("_bad", F.lit(True))
         registry = (
             files.join(problems, "file_name", "left").join(counts, "file_name", "left")

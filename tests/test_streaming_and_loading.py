@@ -20,6 +20,7 @@ from millpulse.operators.limits import classify_readings
 from millpulse.schemas import SENSOR_READINGS, STATUS_LOGS
 from millpulse.sources.store import TableStore
 from millpulse.sources.tables import Fleet
+from millpulse.sources.workbooks import check_workbook_layout, read_workbook_rows
 from millpulse.streaming import live
 
 
@@ -171,7 +172,8 @@ def test_stream_fault_alerts_and_anomalies_in_id_order(spark, sf001):
 
 # --- workbooks -------------------------------------------------------------------
 
-def _xlsx(sheets: dict[str, list[list]], date_cells: set[tuple[str, int, int]] = frozenset()) -> bytes:
+def _xlsx(sheets: dict[str, list[list]], date_cells: set[tuple[str, int, int]] = frozenset(),
+          date_format: int = 22) -> bytes:
     """A minimal .xlsx with inline strings; made up for the test."""
     def cell(ref, v, sheet, r, c):
         if v is None:
@@ -190,7 +192,8 @@ def _xlsx(sheets: dict[str, list[list]], date_cells: set[tuple[str, int, int]] =
         z.writestr("xl/_rels/workbook.xml.rels", '<?xml version="1.0"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    + "".join(f'<Relationship Id="rId{i+1}" Type="worksheet" Target="worksheets/sheet{i+1}.xml"/>' for i in range(len(names)))
                    + "</Relationships>")
-        z.writestr("xl/styles.xml", '<?xml version="1.0"?><styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>')
+        z.writestr("xl/styles.xml", '<?xml version="1.0"?><styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><cellXfs count="2"><xf numFmtId="0"/>'
+                   f'<xf numFmtId="{date_format}"/></cellXfs></styleSheet>')
         for i, n in enumerate(names):
             rows = []
             for r, vals in enumerate(sheets[n], start=1):
@@ -251,11 +254,25 @@ def test_workbook_loaders(spark):
 
     ts = TableStore(spark, store)
     assert {r.id: r.status for r in ts.read("equipment").collect()} == {1: "running", 2: "段取り中"}
+    refused = {("a/copy.xlsx", "ステータス変更履歴", 4, "machine"), ("a/copy.xlsx", "センサーデータ", 3, "time")}
+    for kept in (ts.read("quarantined_rows"), jobs.quarantined_workbook_rows(spark, folder)):
+        assert {(r.file_name, r.sheet, r.row_no, r.cause) for r in kept.collect()} == refused
     before = ts.read("equipment").collect()
     jobs.refresh_fleet_tables(spark, folder, store)
     assert ts.version() == 2 and sorted(ts.read("equipment").collect()) == sorted(before)
 
 
+def test_workbook_rows_by_file(spark):
+    # Made-up workbooks: a date in a Japanese format, a sheet without rows and a missing cell.
+    book = _xlsx({"設備マスタ": [], "other": [["a ", None, 46082]]}, date_cells={("other", 1, 2)}, date_format=31)
+    files = spark.createDataFrame([(f"{i}.xlsx", bytearray(book)) for i in range(3)], "file_name string, content binary").coalesce(1)
+    rows = read_workbook_rows(files)
+    assert sorted(map(tuple, rows.collect())) == [(f"{i}.xlsx", "other", 1, ["a ", None, "2026-03-01"]) for i in range(3)]
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+    missing = {tuple(r)[1:] for r in check_workbook_layout(files).collect()}
+    assert missing == {("設備マスタ", c) for c in MACHINES} | {("ステータス変更履歴", None), ("センサーデータ", None)}
+
+
 def test_stream_workbook_ingest_in_arrival_order(spark):
     from millpulse.streaming.ingest import read_ingest_log, read_ingested_table, start_workbook_ingest
     from millpulse.schemas import WORKBOOK_FILES
@@ -270,6 +287,8 @@ def test_stream_workbook_ingest_in_arrival_order(spark):
     assert log["b/good.xlsx"] == (True, None, 2, 3, 1, 2)
     assert log["a/copy.xlsx"] == (True, "b/good.xlsx", 0, 0, 0, 0)
     assert read_ingested_table(spark, out, "equipment").count() == 2
+    assert {(r.file_name, r.row_no, r.cause) for r in read_ingested_table(spark, out, "quarantined_rows").collect()} == {
+        ("b/good.xlsx", 4, "machine"), ("b/good.xlsx", 3, "time")}
 
 
 def test_update_status_and_daily_report_writing(spark, sf001):

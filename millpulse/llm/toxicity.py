@@ -7,15 +7,18 @@ and a logistic regression weighs the scaled features.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpulse.llm.words import SLICE_BYTES, buffers
+from millpulse.session import ensure_checkpoint_dir
 
 # N-grams have 5 bytes (short words with their ends) and 8 (parts of long ones); by their
 # hashes they fall into this many cells.
@@ -24,6 +27,7 @@ _SPREAD = {5: np.uint64(0x9E3779B97F4A7C15), 8: np.uint64(0xD1342543DE82EF95)}
 # Labelled documents that the classifier learns from, at most about.
 TRAINING_ROWS = 100_000
 TRAINING_TASKS = 8
+ROWS_PER_FIT = 10_000
 # Features whose two frequencies differ by fewer standard errors have a ratio of about 0.
 SIGNIFICANCE = 5.0
 PENALTY = 1e-3
@@ -83,7 +87,7 @@ def _ratios(training: DataFrame) -> np.ndarray:
              pa.array(np.append(total[1, cell], total[2, 1]))], ["cell", "clean", "toxic"])
 
     sums = training.mapInArrow(count, "cell int, clean int, toxic int").groupBy("cell").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
     size = sums.where("cell = -1").first() or {"clean": 0, "toxic": 0}
     clean, toxic = size["clean"] + 2, size["toxic"] + 2
     p, q = (F.col("toxic") + 1) / toxic, (F.col("clean") + 1) / clean
@@ -95,15 +99,35 @@ def _ratios(training: DataFrame) -> np.ndarray:
     return out
 
 
+def _regression(toxic: np.ndarray, lengths: np.ndarray, column: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Weights of a penalised logistic regression, the bias last. Row i has the next
+    ``lengths[i]`` features of ``column``."""
+    row, column = np.repeat(np.arange(len(toxic)), lengths), column.astype(np.int64)
+    # Adam on the penalised log-loss; the features are few and sparse.
+    w, moment, square = np.zeros(len(scale) + 1), 0.0, 0.0
+    for step in range(1, STEPS + 1):
+        score = w[-1] + np.bincount(row, (w[:-1] * scale)[column], len(toxic))
+        slope = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - toxic) / len(toxic)
+        gradient = np.append(np.bincount(column, slope[row], len(scale)) * scale + PENALTY * w[:-1], slope.sum())
+        moment, square = 0.9 * moment + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        w -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return w
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Classifier:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     At most about ``max_rows`` labels are used, chosen by a hash of doc_id; this bound
     makes the table of labels small enough to broadcast. Labels of documents that aren't
     there, NULL labels and NULL texts are passed over; without any, all scores are 0.5.
+
+    Every ``ROWS_PER_FIT`` documents are fitted by a task of their own, and the weights are
+    averaged, so the driver gathers weights and no documents.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    kept = min(1.0, max_rows / max(1, labels.count()))
+    found = labels.count()
+    kept = min(1.0, max_rows / max(1, found))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(kept * (1 << 20)))
     training = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(
         F.broadcast(labels), "doc_id").select("text", "toxic").repartition(TRAINING_TASKS)
@@ -116,20 +140,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
             found = [np.searchsorted(features, c).astype(np.int32) for c in _cells(batch["text"], used)]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
 
-    rows = training.mapInArrow(present, "toxic int, found array<int>").groupBy("toxic", "found").count().toArrow()
-    toxic, times = rows["toxic"].to_numpy().astype(float), rows["count"].to_numpy().astype(float)
-    found = rows["found"].combine_chunks()
-    column = found.flatten().to_numpy()
-    row = np.repeat(np.arange(len(toxic)), np.diff(found.offsets.to_numpy())) if len(toxic) else column
     scale = ratios[features]
-    # Adam on the penalised log-loss; the features are few and sparse.
-    w, moment, square = np.zeros(len(features) + 1), 0.0, 0.0
-    for step in range(1, STEPS + 1 if len(toxic) else 1):
-        score = w[-1] + np.bincount(row, (w[:-1] * scale)[column], len(toxic))
-        slope = times * (1 / (1 + np.exp(-np.clip(score, -50, 50))) - toxic) / times.sum()
-        gradient = np.append(np.bincount(column, slope[row], len(features)) * scale + PENALTY * w[:-1], slope.sum())
-        moment, square = 0.9 * moment + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        w -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            toxic = np.concatenate([b["toxic"].to_numpy() for b in batches])
+            lengths = np.concatenate([pc.list_value_length(b["found"]).to_numpy() for b in batches])
+            column = np.concatenate([b["found"].flatten().to_numpy() for b in batches])
+            w = _regression(toxic, lengths, column, scale)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(w), dtype=np.int32)), pa.array(w)], ["feature", "weight"])
+
+    parts = max(1, math.ceil(min(found, max_rows) / ROWS_PER_FIT))
+    fits = training.mapInArrow(present, "toxic int, found array<int>").repartition(parts).mapInArrow(fit, "feature int, weight double")
+    mean = fits.groupBy("feature").agg(F.avg("weight").alias("weight")).toArrow()
+    w = np.zeros(len(features) + 1)
+    w[mean["feature"].to_numpy()] = mean["weight"].to_numpy()
     weights = np.zeros(CELLS)
     weights[features] = w[:-1] * scale
     return Classifier(weights, float(w[-1]))

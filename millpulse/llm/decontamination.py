@@ -14,7 +14,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpulse.llm.words import Slice, in_batches, mix, slices
@@ -22,8 +22,6 @@ from millpulse.llm.words import Slice, in_batches, mix, slices
 WINDOW = 8
 # Words of a window that must not be placeholders: rows of figures are no question.
 LITERALS = 5
-# A window that more items have is the benchmark's own boilerplate and marks none of them.
-MOST_ITEMS = 10
 # Windows of a document that must match one item (all of them for an item with fewer).
 MATCHES = 3
 # Benchmark windows that are sent to the tasks at once, as 8-byte hashes.
@@ -127,22 +125,42 @@ def _window_table(texts: DataFrame, key: str, wanted: list[np.ndarray] | None) -
         run, "key long, hash long, at long, slots array<long>")
 
 
+def _templates_of(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The benchmark's templates and the items that have each of them.
+
+    The first table has a row per window of a template: template, place (the window's number),
+    item_at (its first word) and hash. The second has a row per item text: template, item_id
+    and item_slots, the slot values of every window by place.
+    """
+    texts = benchmark.where("item_id is not null").select(
+        F.col("item_id").cast("long"), F.col("text").cast("string")).withColumn("key", F.xxhash64("text"))
+    windows = _window_table(texts.select("key", "text").dropDuplicates(["key"]), "key", None)
+    filled = windows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "hash", "slots"))).alias("w"))
+    filled = filled.withColumn("template", F.xxhash64("w.at", "w.hash")).checkpoint()
+    templates = filled.groupBy("template").agg(F.first(F.arrays_zip("w.at", "w.hash")).alias("w"))
+    templates = templates.select("template", F.posexplode("w").alias("place", "w")).select(
+        "template", "place", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
+    items = texts.select("item_id", "key").distinct().join(filled, "key").select(
+        "template", "item_id", F.col("w.slots").alias("item_slots"),
+        F.size(F.array_distinct("w.at")).alias("n_places"))
+    return templates.checkpoint(), items
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items that each document contains: doc_id, item_id, n_windows (template
     windows that match) and reworded (some number, name or unit differs).
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A document contains an item
-    if ``MATCHES`` windows match in a consistent way, or all windows of a shorter item. Items
-    and documents under ``WINDOW`` words, empty and NULL texts match nothing. Rows with the
-    same doc_id are one document, and so are rows with the same item_id; those with a NULL id
-    are left out. Other columns are ignored; empty tables give no rows.
+    if ``MATCHES`` windows match in a consistent way, or all windows of a shorter item. This
+    holds for text that many items share, too: a document with a question contains all the
+    items that ask it with other values, and one with instructions that are part of every
+    item's text contains every item. Items and documents under ``WINDOW`` words, empty and
+    NULL texts match nothing. Rows with the same doc_id are one document, and so are rows with
+    the same item_id; those with a NULL id are left out. Other columns are ignored; empty
+    tables give no rows.
     """
-    items = _window_table(benchmark.where("item_id is not null"), "item_id", None)
-    items = items.dropDuplicates(["key", "hash", "slots"]).withColumnsRenamed(
-        {"key": "item_id", "at": "item_at", "slots": "item_slots"})
-    telling = items.groupBy("hash").agg(F.countDistinct("item_id").alias("n")).where(F.col("n") <= MOST_ITEMS).select("hash")
-    items = items.join(telling, "hash").checkpoint()
-    hashes = items.select("hash").distinct()
+    templates, items = _templates_of(benchmark)
+    hashes = templates.select("hash").distinct()
     blocks = max(1, -(-hashes.count() // BLOCK))
     found = None
     for i in range(blocks):
@@ -154,22 +172,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return docs.limit(0).select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("item_id"),
                                     F.lit(0).cast("long").alias("n_windows"), F.lit(False).alias("reworded"))
 
-    # One row per place where an item's text would begin in the document.
-    pairs = found.withColumnRenamed("key", "doc_id").join(items, "hash")
-    start = F.col("at") - F.col("item_at")
-    filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["slots"] != 0)
-    matched = pairs.groupBy("doc_id", "item_id", start.alias("start")).agg(
-        F.count_distinct("item_at").alias("n_windows"),
-        F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"))
+    # One row per place where a template would begin in the document, then one per item that has
+    # it: however many items share a template, its windows are matched once.
+    starts = found.withColumnRenamed("key", "doc_id").join(templates, "hash").groupBy(
+        "doc_id", "template", (F.col("at") - F.col("item_at")).alias("start")).agg(
+        F.collect_set(F.struct("place", "item_at", "slots")).alias("hits"))
+
+    def values(hit: Column) -> Column:
+        """The slots of a window: the item's value and the document's."""
+        pairs = F.zip_with(F.get("item_slots", hit["place"]), hit["slots"],
+                           lambda item, doc: F.struct(item.alias("item"), doc.alias("doc")))
+        return F.filter(pairs, lambda s: s["doc"] != 0)
+
+    matched = starts.join(items, "template").select(
+        "doc_id", "item_id", "n_places", F.size(F.array_distinct("hits.item_at")).cast("long").alias("n_windows"),
+        F.array_distinct(F.flatten(F.transform("hits", values))).alias("filled"))
     # Each value of the item must stand for one value of the document, and the other way round.
-    consistent = (
-        (F.size(F.array_distinct(F.transform("filled", lambda s: s["item_slots"]))) == F.size("filled"))
-        & (F.size(F.array_distinct(F.transform("filled", lambda s: s["slots"]))) == F.size("filled")))
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("_all"))
-    changed = F.exists("filled", lambda s: s["item_slots"] != s["slots"])
+    consistent = ((F.size(F.array_distinct("filled.item")) == F.size("filled"))
+                  & (F.size(F.array_distinct("filled.doc")) == F.size("filled")))
+    changed = F.exists("filled", lambda s: s["item"] != s["doc"])
     return (
         matched.where(consistent).groupBy("doc_id", "item_id")
-        .agg(F.sum("n_windows").alias("n_windows"), F.max(changed).alias("reworded"))
-        .join(sizes, "item_id").where(F.col("n_windows") >= F.least(F.lit(MATCHES), "_all"))
+        .agg(F.sum("n_windows").alias("n_windows"), F.max(changed).alias("reworded"),
+             F.max(F.col("n_windows") == F.col("n_places")).alias("_whole"))
+        .where((F.col("n_windows") >= MATCHES) | F.col("_whole"))
         .select("doc_id", "item_id", "n_windows", "reworded")
     )

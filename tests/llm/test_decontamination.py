@@ -22,3 +22,15 @@ def test_finds_leaks_and_only_those(spark):
     found = {(r.doc_id, r.item_id, r.reworded) for r in find_leaks(docs, benchmark).collect()}
     assert found - {(16, 2, True), (16, 2, False)} == {(10, 1, False), (11, 1, True), (18, 5, False), (19, 2, False)}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 == find_leaks(docs.limit(0), benchmark).count()
+
+
+def test_finds_a_question_that_many_items_ask(spark):
+    """Both questions are made up for the test."""
+    asked = "A baker sells {} loaves in the morning and gives {} of them back before the shop closes again"
+    copied = "Which of these rivers runs through the old town before it joins the sea near the harbour"
+    benchmark = spark.createDataFrame(
+        [(i, asked.format(i + 20, i + 50)) for i in range(15)] + [(i, copied) for i in range(20, 35)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so " + asked.format(23, 53)), (2, asked.format(7, 8)), (3, "so " + copied)],
+                                 "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.reworded) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(1, i, i != 3) for i in range(15)} | {(2, i, True) for i in range(15)} | {(3, i, False) for i in range(20, 35)}

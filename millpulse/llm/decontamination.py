@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from millpulse.llm.words import Slice, in_batches, mix, slices
 
 WINDOW = 8
-# Words of a window that must not be placeholders: rows of figures are no question.
+# Words of a window that must not be placeholders: rows of figures are no question. Windows with
+# fewer match by their exact words only.
 LITERALS = 5
 # Windows of a document that must match one item (all of them for an item with fewer).
 MATCHES = 3
@@ -84,89 +85,122 @@ def _templates(part: Slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.where(kind > 0, mix(kind), words), np.where(kind > 0, words, _U(0))
 
 
-def _windows(texts: pa.Array) -> Iterator[tuple[Slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per slice and template: window hashes, first word of each, the text of each, and the
-    slot values of all words."""
+def _runs(part: Slice, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the first word and the text of every window of ``n`` words."""
+    windows, bounds = part.ngrams(hashes, n)
+    counts = np.diff(bounds)
+    first = np.arange(len(windows)) + np.repeat(part.bounds[:-1] - bounds[:-1], counts)
+    return windows, first, np.repeat(np.arange(len(part)), counts)
+
+
+def _windows(texts: pa.Array, short: list[int]) -> Iterator[
+        tuple[Slice, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Per slice and kind of window: its number of words, the window hashes, first word of each,
+    the text of each, and the slot values of all words. Windows of exact words have no slots:
+    those with few literals, and those of each length in ``short``."""
     for part in slices(texts, _in_word):
         if not len(part.starts):
             continue
         plain = None
         for template, slots in _templates(part):
-            windows, bounds = part.ngrams(template, WINDOW)
-            counts = np.diff(bounds)
-            first = np.arange(len(windows)) + np.repeat(part.bounds[:-1] - bounds[:-1], counts)
+            windows, first, text = _runs(part, template, WINDOW)
             literal = np.concatenate(([0], np.cumsum(slots == 0)))
             telling = literal[first + WINDOW] - literal[first] >= LITERALS
-            if plain is not None:
+            if plain is None:
+                words = np.where(slots > 0, slots, template)
+                if not telling.all():
+                    yield part, WINDOW, _runs(part, words, WINDOW)[0][~telling], first[~telling], text[~telling], None
+            else:
                 telling &= windows != plain
             plain = windows
-            yield part, windows[telling], first[telling], np.repeat(np.arange(len(part)), counts)[telling], slots
+            yield part, WINDOW, windows[telling], first[telling], text[telling], slots
+        for n in short:
+            yield part, n, *_runs(part, words, n), None
 
 
-def _window_table(texts: DataFrame, key: str, wanted: list[np.ndarray] | None) -> DataFrame:
-    """(key, hash, at, slots) of the template windows; with ``wanted``, of those in it."""
+def _window_table(texts: DataFrame, key: str, wanted: dict[int, np.ndarray] | None) -> DataFrame:
+    """(key, hash, n_words, at, slots) of the windows; slots is empty for exact words. A text under
+    ``WINDOW`` words is one window. With ``wanted``, sorted hashes by number of words, the table
+    has the windows in it instead, those under ``WINDOW`` words once per text."""
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
+    short = [n for n in (range(1, WINDOW) if wanted is None else wanted) if n < WINDOW]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, windows, first, text, slots in _windows(batch["text"]):
-                if shared is not None:
-                    near = np.searchsorted(shared.value, windows)
-                    kept = shared.value[np.minimum(near, len(shared.value) - 1)] == windows
-                    windows, first, text = windows[kept], first[kept], text[kept]
-                values = slots[first[:, None] + np.arange(WINDOW)].ravel().view(np.int64)
-                ends = np.arange(0, len(values) + 1, WINDOW, dtype=np.int32)
+            for part, n, windows, first, text, slots in _windows(batch["text"], short):
+                if shared is None:
+                    kept = (n == WINDOW) | (np.diff(part.bounds)[text] == n)
+                elif n in shared.value:
+                    near = np.searchsorted(shared.value[n], windows)
+                    kept = shared.value[n][np.minimum(near, len(shared.value[n]) - 1)] == windows
+                else:
+                    continue
+                windows, first, text = windows[kept], first[kept], text[kept]
+                if n < WINDOW:
+                    once = np.unique(windows ^ mix(text.astype(_U)), return_index=True)[1]
+                    windows, first, text = windows[once], first[once], text[once]
+                width = 0 if slots is None else WINDOW
+                values = np.zeros(0, np.int64) if slots is None else slots[first[:, None] + np.arange(WINDOW)].ravel().view(np.int64)
+                ends = np.arange(len(windows) + 1, dtype=np.int32) * np.int32(width)
                 yield from in_batches(pa.RecordBatch.from_arrays([
                     batch[key].take(pa.array(text + part.first)), pa.array(windows.view(np.int64)),
-                    pa.array(first - part.bounds[text]), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                    ["key", "hash", "at", "slots"]))
+                    pa.array(np.full(len(windows), n, np.int32)), pa.array(first - part.bounds[text]),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                    ["key", "hash", "n_words", "at", "slots"]))
 
     return texts.select(F.col(key).cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "key long, hash long, at long, slots array<long>")
+        run, "key long, hash long, n_words int, at long, slots array<long>")
 
 
 def _templates_of(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The benchmark's templates and the items that have each of them.
 
     The first table has a row per window of a template: template, place (the window's number),
-    item_at (its first word) and hash. The second has a row per item text: template, item_id
-    and item_slots, the slot values of every window by place.
+    item_at (its first word), hash and n_words. The second has a row per item text: template,
+    item_id, item_slots (the slot values of every window by place), exact (no window has slots)
+    and n_places, the windows that make up a whole copy: those with slots, or all if exact.
     """
     texts = benchmark.where("item_id is not null").select(
         F.col("item_id").cast("long"), F.col("text").cast("string")).withColumn("key", F.xxhash64("text"))
     windows = _window_table(texts.select("key", "text").dropDuplicates(["key"]), "key", None)
-    filled = windows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "hash", "slots"))).alias("w"))
+    filled = windows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "hash", "n_words", "slots"))).alias("w"))
     filled = filled.withColumn("template", F.xxhash64("w.at", "w.hash")).checkpoint()
-    templates = filled.groupBy("template").agg(F.first(F.arrays_zip("w.at", "w.hash")).alias("w"))
+    templates = filled.groupBy("template").agg(F.first(F.arrays_zip("w.at", "w.hash", "w.n_words")).alias("w"))
     templates = templates.select("template", F.posexplode("w").alias("place", "w")).select(
-        "template", "place", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
-    items = texts.select("item_id", "key").distinct().join(filled, "key").select(
-        "template", "item_id", F.col("w.slots").alias("item_slots"),
-        F.size(F.array_distinct("w.at")).alias("n_places"))
+        "template", "place", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"), F.col("w.n_words").alias("n_words"))
+    exact = ~F.exists("w", lambda w: F.size(w["slots"]) > 0)
+    whole = F.filter("w", lambda w: F.col("exact") | (F.size(w["slots"]) > 0))
+    items = texts.select("item_id", "key").distinct().join(filled.withColumn("exact", exact), "key").select(
+        "template", "item_id", F.col("w.slots").alias("item_slots"), "exact",
+        F.size(F.array_distinct(F.transform(whole, lambda w: w["at"]))).alias("n_places"))
     return templates.checkpoint(), items
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The benchmark items that each document contains: doc_id, item_id, n_windows (template
-    windows that match) and reworded (some number, name or unit differs).
+    """The benchmark items that each document contains: doc_id, item_id, n_windows (windows
+    that match) and reworded (some number, name or unit differs).
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A document contains an item
     if ``MATCHES`` windows match in a consistent way, or all windows of a shorter item. This
     holds for text that many items share, too: a document with a question contains all the
     items that ask it with other values, and one with instructions that are part of every
-    item's text contains every item. Items and documents under ``WINDOW`` words, empty and
-    NULL texts match nothing. Rows with the same doc_id are one document, and so are rows with
+    item's text contains every item. Windows of mostly numbers, names and units match by their
+    exact words, and so does an item under ``WINDOW`` words, which must be there as a whole.
+    Words are compared without case and punctuation, so a very short item is found wherever its
+    words follow each other. Empty and NULL texts match nothing. Rows with the same doc_id are one document, and so are rows with
     the same item_id; those with a NULL id are left out. Other columns are ignored; empty
     tables give no rows.
     """
     templates, items = _templates_of(benchmark)
-    hashes = templates.select("hash").distinct()
+    hashes = templates.select("hash", "n_words").distinct()
     blocks = max(1, -(-hashes.count() // BLOCK))
     found = None
     for i in range(blocks):
-        block = hashes.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == i).toArrow()["hash"].to_numpy().view(_U)
+        block = hashes.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == i).toArrow()
         if len(block):
-            part = _window_table(docs.where("doc_id is not null"), "doc_id", np.sort(block))
+            hashed, n_words = block["hash"].to_numpy().view(_U), block["n_words"].to_numpy()
+            wanted = {int(n): np.sort(hashed[n_words == n]) for n in np.unique(n_words)}
+            part = _window_table(docs.where("doc_id is not null"), "doc_id", wanted)
             found = part if found is None else found.unionByName(part)
     if found is None:
         return docs.limit(0).select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("item_id"),
@@ -174,7 +208,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # One row per place where a template would begin in the document, then one per item that has
     # it: however many items share a template, its windows are matched once.
-    starts = found.withColumnRenamed("key", "doc_id").join(templates, "hash").groupBy(
+    starts = found.drop("n_words").withColumnRenamed("key", "doc_id").join(templates, "hash").groupBy(
         "doc_id", "template", (F.col("at") - F.col("item_at")).alias("start")).agg(
         F.collect_set(F.struct("place", "item_at", "slots")).alias("hits"))
 
@@ -184,8 +218,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                            lambda item, doc: F.struct(item.alias("item"), doc.alias("doc")))
         return F.filter(pairs, lambda s: s["doc"] != 0)
 
+    whole = F.filter("hits", lambda hit: F.col("exact") | (F.size(hit["slots"]) > 0))
     matched = starts.join(items, "template").select(
-        "doc_id", "item_id", "n_places", F.size(F.array_distinct("hits.item_at")).cast("long").alias("n_windows"),
+        "doc_id", "item_id", (F.size(F.array_distinct(F.transform(whole, lambda hit: hit["item_at"]))) == F.col("n_places")).alias("whole"),
+        F.size(F.array_distinct("hits.item_at")).cast("long").alias("n_windows"),
         F.array_distinct(F.flatten(F.transform("hits", values))).alias("filled"))
     # Each value of the item must stand for one value of the document, and the other way round.
     consistent = ((F.size(F.array_distinct("filled.item")) == F.size("filled"))
@@ -194,7 +230,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (
         matched.where(consistent).groupBy("doc_id", "item_id")
         .agg(F.sum("n_windows").alias("n_windows"), F.max(changed).alias("reworded"),
-             F.max(F.col("n_windows") == F.col("n_places")).alias("_whole"))
-        .where((F.col("n_windows") >= MATCHES) | F.col("_whole"))
+             F.max("whole").alias("whole"))
+        .where((F.col("n_windows") >= MATCHES) | F.col("whole"))
         .select("doc_id", "item_id", "n_windows", "reworded")
     )

@@ -34,3 +34,15 @@ def test_finds_a_question_that_many_items_ask(spark):
                                  "doc_id long, text string")
     found = {(r.doc_id, r.item_id, r.reworded) for r in find_leaks(docs, benchmark).collect()}
     assert found == {(1, i, i != 3) for i in range(15)} | {(2, i, True) for i in range(15)} | {(3, i, False) for i in range(20, 35)}
+
+
+def test_finds_copies_of_short_items_and_of_rows_of_figures(spark):
+    """All questions are made up for the test."""
+    figures = "Add {} kg 500 g 3 kg 250 g 7 kg 125 g 9 kg 40 g"
+    benchmark = spark.createDataFrame([(1, figures.format(12)), (2, "Who built the stone bridge?"), (3, "7 times 8")],
+                                      "item_id long, text string")
+    docs = [(1, "Homework: " + figures.format(12)), (2, figures.format(12).replace("3 kg", "4 kg").replace("7 kg", "8 kg")),
+            (3, "He asked who built the stone bridge, and who built the stone bridge knew"), (4, "who built the bridge"),
+            (5, "7 times 8"), (6, "7 times 9")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(1, 1, False), (3, 2, False), (5, 3, False)}

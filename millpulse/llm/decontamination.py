@@ -4,7 +4,7 @@ Texts are canonicalised to templates: numbers, names and units of measurement be
 typed placeholders. Windows of template words are joined by hash with those of the
 benchmark items. A question asked again with other numbers or names has the same
 template, provided that every slot value was replaced in the same way throughout; the
-check of slot consistency drops matches where it was not.
+check of slot consistency drops changed windows where it was not.
 """
 
 from __future__ import annotations
@@ -218,19 +218,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                            lambda item, doc: F.struct(item.alias("item"), doc.alias("doc")))
         return F.filter(pairs, lambda s: s["doc"] != 0)
 
-    whole = F.filter("hits", lambda hit: F.col("exact") | (F.size(hit["slots"]) > 0))
-    matched = starts.join(items, "template").select(
-        "doc_id", "item_id", (F.size(F.array_distinct(F.transform(whole, lambda hit: hit["item_at"]))) == F.col("n_places")).alias("whole"),
-        F.size(F.array_distinct("hits.item_at")).cast("long").alias("n_windows"),
-        F.array_distinct(F.flatten(F.transform("hits", values))).alias("filled"))
-    # Each value of the item must stand for one value of the document, and the other way round.
-    consistent = ((F.size(F.array_distinct("filled.item")) == F.size("filled"))
-                  & (F.size(F.array_distinct("filled.doc")) == F.size("filled")))
-    changed = F.exists("filled", lambda s: s["item"] != s["doc"])
+    # Unchanged windows always count. The others count if each value of the item stands for one
+    # value of the document; two values of the item may have become equal.
+    windows = F.transform("hits", lambda hit: F.struct(
+        hit["item_at"].alias("at"), (F.size(hit["slots"]) > 0).alias("slotted"), values(hit).alias("filled")))
+    changed = lambda w: F.exists(w["filled"], lambda s: s["item"] != s["doc"])
+    matched = starts.join(items, "template").withColumn("windows", windows).withColumn(
+        "filled", F.array_distinct(F.flatten(F.transform(F.filter("windows", changed), lambda w: w["filled"]))))
+    consistent = F.size(F.array_distinct("filled.item")) == F.size("filled")
+    matched = matched.withColumn(
+        "counted", F.when(consistent, F.col("windows")).otherwise(F.filter("windows", lambda w: ~changed(w))))
+    whole = F.filter("counted", lambda w: F.col("exact") | w["slotted"])
     return (
-        matched.where(consistent).groupBy("doc_id", "item_id")
-        .agg(F.sum("n_windows").alias("n_windows"), F.max(changed).alias("reworded"),
-             F.max("whole").alias("whole"))
+        matched.where(F.size("counted") > 0).select(
+            "doc_id", "item_id", F.size(F.array_distinct("counted.at")).cast("long").alias("n_windows"),
+            (F.size("filled") > 0).alias("reworded"),
+            (F.size(F.array_distinct(F.transform(whole, lambda w: w["at"]))) == F.col("n_places")).alias("whole"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.sum("n_windows").alias("n_windows"), F.max("reworded").alias("reworded"), F.max("whole").alias("whole"))
         .where((F.col("n_windows") >= MATCHES) | F.col("whole"))
         .select("doc_id", "item_id", "n_windows", "reworded")
     )

@@ -46,3 +46,13 @@ def test_finds_copies_of_short_items_and_of_rows_of_figures(spark):
             (5, "7 times 8"), (6, "7 times 9")]
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.reworded) for r in found} == {(1, 1, False), (3, 2, False), (5, 3, False)}
+
+
+def test_one_edited_value_does_not_hide_a_copy(spark):
+    """Both questions are made up for the test."""
+    long = ("The miller fills 12 sacks and 12 jars with flour before the carter comes up from the village to take "
+            "them all down to the market by the river")
+    two = "A farmer picks {} apples from the tree and then gives {} pears to the children of the school"
+    benchmark = spark.createDataFrame([(1, long), (2, two.format(3, 5))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, long.replace("12 jars", "13 jars")), (2, two.format(4, 4))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.reworded) for r in find_leaks(docs, benchmark).collect()} == {(1, 1, True), (2, 2, True)}

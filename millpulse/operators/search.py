@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millpulse.plans.ranking import in_order
 from millpulse.session import ensure_checkpoint_dir
 
 QUERY_BLOCK = 1024  # queries that are broadcast and scored at once
+SCORED_ROWS = 256  # vectors scored at once, so that their scores stay in cache
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -69,14 +71,20 @@ def _query_matrix(queries: DataFrame, id_col: str = "query_id") -> dict[int, tup
 
 
 def _cosine_block(c: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Cosine of every row of ``c`` with every row of ``q``; a zero vector scores 0."""
-    cn = np.linalg.norm(c, axis=1)
-    qn = np.linalg.norm(q, axis=1)
-    denom = np.outer(cn, qn)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        sims = (c @ q.T) / denom
-    sims[denom == 0] = 0.0
-    return sims
+    """Cosine of every row of ``c`` with every row of ``q``; a zero vector scores 0.
+
+    Every pair's products are added up in the order of the components, so equal vectors
+    score equally, whichever rows share their block."""
+    def squares(x: np.ndarray) -> np.ndarray:
+        return sum((v * v for v in x.T), np.zeros(len(x)))
+
+    sims = np.zeros((len(c), len(q)))
+    for start in range(0, len(c), SCORED_ROWS):
+        dots = sims[start:start + SCORED_ROWS]
+        for x, y in zip(c[start:start + SCORED_ROWS].T, q.T):
+            dots += np.multiply.outer(x, y)
+    denom = np.multiply.outer(np.sqrt(squares(c)), np.sqrt(squares(q)))
+    return np.divide(sims, denom, out=np.zeros_like(sims), where=denom > 0)
 
 
 def score_pairs(corpus: DataFrame, queries: DataFrame, threshold: float | None = 0.0,
@@ -137,35 +145,25 @@ def rank_hits(hits: DataFrame, group: str = "query_id", score: str = "similarity
     """Add ``rank`` (1.., by ``score`` descending then ``tiebreak`` ascending) within
     each ``group``, and ``hits``, the group's size.
 
-    The rows are range-partitioned by all three columns and checkpointed once. A row's
-    rank is its place in that order less the place of its group's first row, so neither
-    a large group nor many equal scores have to fit into one task."""
-    ensure_checkpoint_dir(hits.sparkSession)
-    order = [F.col(group), F.col(score).desc(), F.col(tiebreak)]
-    at = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row in it
-    placed = (
-        hits.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at)
-        .withColumns({"_part": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))})
-        .checkpoint()
-    )
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
-    starts = placed.groupBy("_part").count().select(
-        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    placed = placed.join(F.broadcast(starts), "_part").withColumn("_at", F.col("_at") + F.col("_start"))
-    groups = placed.groupBy(group).agg(F.min("_at").alias("_first"), F.count("*").alias("hits"))
+    A row's rank is its place in the order of all hits less the place of its group's first
+    row, so neither a large group nor many equal scores have to fit into one task."""
+    placed = in_order(hits, [F.col(group), F.col(score).desc(), F.col(tiebreak)], "_place")
+    groups = placed.groupBy(group).agg(F.min("_place").alias("_first"), F.count("*").alias("hits"))
     return (
         placed.join(groups, group)
-        .withColumn("rank", (F.col("_at") - F.col("_first") + 1).cast("int"))
-        .drop("_part", "_at", "_start", "_first")
+        .withColumn("rank", (F.col("_place") - F.col("_first") + 1).cast("int"))
+        .drop("_place", "_first")
     )
 
 
 def semantic_search(queries: DataFrame, corpus: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Hits with cosine similarity at or above ``threshold``, best first per query,
     with percent, machine, time, transition, reason and the query's hit count."""
+    ensure_checkpoint_dir(corpus.sparkSession)
     meta = corpus.select("status_log_id", "name", "ts", "transition", "reason")
+    hits = score_pairs(corpus, queries, threshold).checkpoint()
     return (
-        rank_hits(score_pairs(corpus, queries, threshold)).join(meta, "status_log_id")
+        rank_hits(hits).join(meta, "status_log_id")
         .select("query_id", "rank", "status_log_id", "similarity",
                 F.round(F.col("similarity") * 100, 1).alias("percent"),
                 "name", "ts", "transition", "reason", "hits")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from millpulse.operators.search import rank_hits, score_pairs
 
 
@@ -14,6 +16,24 @@ def test_any_number_of_queries_is_scored(spark):
     assert sorted(map(tuple, score_pairs(corpus, queries, 0.5, query_block=5).collect())) == whole
 
 
+def test_equal_vectors_score_equally_in_any_batch(spark):
+    rng = np.random.default_rng(3)
+    kinds = rng.normal(size=(9, 64)).astype(np.float32)
+    rows = [(i, [float(x) for x in kinds[int(rng.integers(9))]]) for i in range(700)]
+    corpus = spark.createDataFrame(rows, "status_log_id long, embedding array<float>").coalesce(1)
+    queries = spark.createDataFrame([(i, [float(x) for x in kinds[i]]) for i in range(5)], "query_id long, embedding array<float>")
+    results = []
+    for size in (10_000, 7, 100):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            results.append(sorted(map(tuple, score_pairs(corpus, queries, None).collect())))
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert results[0] == results[1] == results[2]
+    same = dict(rows)
+    assert len({(q, tuple(same[v]), s) for q, v, s in results[0]}) == 5 * 9
+
+
 def test_ranks_with_equal_scores(spark):
     rows = [(q, i, 0.0 if q == 1 else (i % 7) / 7) for q in (1, 2, 3) for i in range(500 if q == 1 else 40)]
     ranked = rank_hits(spark.createDataFrame(rows, "query_id long, status_log_id long, similarity double").repartition(6))

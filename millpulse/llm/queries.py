@@ -6,14 +6,19 @@ applies one operator with production parameters to its whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millpulse.llm.compression import compress_vectors
 from millpulse.llm.decontamination import find_leaks
 from millpulse.llm.jaccard import ngram_jaccard_join
 from millpulse.llm.language import identify_language, train_trigrams
 from millpulse.llm.mixing import count_words, mix_sources
+from millpulse.llm.quality import apply_quality_rules
 from millpulse.llm.repeats import remove_repeats
+from millpulse.llm.resampling import resample_towards
 from millpulse.llm.secrets import scan_secrets, train_field
 from millpulse.llm.sharding import hilbert_shards
 from millpulse.llm.topk import top_k
@@ -113,3 +118,29 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     base = written(F.filter("spans", lambda s: s["kind"] != "model"))
     return found.select("doc_id", *map(count, ("assign", "access", "hex")),
                         F.sha2(base.cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules, with cutoffs for each language that reject at
+    most 2 % of good documents. Texts of under 20 words, or with over 30 % of their words in
+    repeated passages, always fail."""
+    found = apply_quality_rules(
+        _table(spark, root, "documents"), _table(spark, root, "labels"), stratum=F.col("lang"),
+        base_failed=F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents that most resembles the benchmark's texts, by importance."""
+    return resample_towards(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10, min_words=20)
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector in eight bytes, with its error, the error of all vectors with its label,
+    and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(_table(spark, root, "embeddings"), parts=8, entries=16, rounds=6, keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, codes["label"].eqNullSafe(labels["_label"])).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

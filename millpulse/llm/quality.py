@@ -127,6 +127,13 @@ def binomial_tail(n: int, count: int, rate: float) -> float:
     return total
 
 
+def _stored(strata: DataFrame) -> DataFrame:
+    """Store a table with a row per stratum, and broadcast it in joins if it is small, so that
+    a stratum with many documents needn't be gathered."""
+    strata = strata.checkpoint()
+    return F.broadcast(strata) if strata.count() <= SMALL_TABLE else strata
+
+
 def choose_cutoffs(good: DataFrame, max_false_rejection: float = 0.02, confidence: float = 0.95) -> DataFrame:
     """The strictest proven cutoffs of every stratum.
 
@@ -135,6 +142,7 @@ def choose_cutoffs(good: DataFrame, max_false_rejection: float = 0.02, confidenc
     copies once. Returns stratum, cutoffs (NULL if nothing is proven), n (good documents in
     the holdout) and rejected (how many of them the cutoffs reject).
     """
+    ensure_checkpoint_dir(good.sparkSession)
     rules = range(len(RULES))
     steps = F.array(F.lit(0.5), *[F.lit(1 - x) for x in LEVELS])  # the median, then from the highest value down
 
@@ -145,6 +153,7 @@ def choose_cutoffs(good: DataFrame, max_false_rejection: float = 0.02, confidenc
     suggested = good.where("not holdout").groupBy("stratum").agg(
         F.array(*[F.percentile_approx(F.col("values")[i], steps, 100_000) for i in rules]).alias("_found"),
     ).select("stratum", F.transform("_found", cutoffs).alias("_by_rule"))
+    suggested = _stored(suggested)
     over = [F.exists(F.zip_with("values", "_by_rule", lambda v, c: v > F.element_at(c, F.lit(level))), lambda x: x)
             for level in range(1, len(STRETCHES) + len(LEVELS) + 1)]
     tested = good.where("holdout").join(suggested, "stratum").groupBy("stratum").agg(
@@ -195,9 +204,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: Column, bas
         .groupBy("stratum", "_hash").agg(F.first(values).alias("values"))
         .select("stratum", "values", (F.pmod("_hash", F.lit(2)) == 1).alias("holdout"))
     )
-    cutoffs = choose_cutoffs(good, max_false_rejection, confidence).select("stratum", "cutoffs").checkpoint()
-    if cutoffs.count() <= SMALL_TABLE:
-        cutoffs = F.broadcast(cutoffs)
+    cutoffs = _stored(choose_cutoffs(good, max_false_rejection, confidence).select("stratum", "cutoffs"))
     beyond = F.exists(F.zip_with(values, F.col("cutoffs"), lambda v, c: v > c), lambda x: x)
     return measured.join(cutoffs, "stratum", "left").select(
         "doc_id", "stratum", *MEASURES, "base_failed", (~F.col("base_failed") & ~F.coalesce(beyond, F.lit(False))).alias("kept"))

@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millpulse.llm.words import mix, slices
+from millpulse.llm.words import in_batches, mix, slices
 from millpulse.plans.components import connected_components
 from millpulse.session import ensure_checkpoint_dir
 
@@ -169,12 +169,12 @@ def _candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
             same = np.concatenate(([False], key[1:] == key[:-1]))
             links = np.unique(np.stack((owner[:-1][same[1:]], owner[1:][same[1:]])), axis=1)
             links = links[:, links[0] != links[1]]
-            yield pa.RecordBatch.from_arrays(
+            yield from in_batches(pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate((key[~same], mix(links.sum(0).view(_U)).view(np.int64)))),
                  pa.array(np.concatenate((owner[~same], links[0]))),
                  pa.array(np.concatenate((np.zeros((~same).sum(), np.int64), links[1])),
                           mask=np.concatenate((np.ones((~same).sum(), bool), np.zeros(links.shape[1], bool))))],
-                ["key", "a", "b"])
+                ["key", "a", "b"]))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last = np.zeros(0, np.int64), np.zeros(0, np.int64)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 # Texts are handled in slices of about this many bytes, so that temporary arrays
 # stay in cache; a longer text is one slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _U = np.uint64
 _BYTE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=_U) | _U(1)

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millpulse.operators import catalog, limits, production, quality, readings, reports, search, status, vectors
+from millpulse.operators import catalog, events, limits, production, quality, readings, reports, search, status, vectors
 from millpulse.sources import workbooks
 from millpulse.sources.tables import Fleet
 
@@ -78,6 +78,10 @@ def repair_metrics(spark: SparkSession, root: str) -> DataFrame:
     return status.repair_metrics(_fleet(spark, root).status_logs, AS_OF)
 
 
+def downtime_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return status.downtime_by_reason(_fleet(spark, root).status_logs, AS_OF)
+
+
 def top_reasons(spark: SparkSession, root: str) -> DataFrame:
     return status.top_reasons(_fleet(spark, root).status_logs)
 
@@ -95,6 +99,23 @@ def named_status_history(spark: SparkSession, root: str) -> DataFrame:
     return status.named_status_history(f.status_logs, f.equipment)
 
 
+# --- readings and status together ----------------------------------------------
+
+def fault_precursors(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return events.fault_precursors(f.status_logs, f.sensor_readings, 60, AS_OF)
+
+
+def unlogged_stops(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return events.unlogged_stops(f.sensor_readings, f.status_logs, AS_OF)
+
+
+def daily_energy_report(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return events.daily_energy_report(f.sensor_readings, f.status_logs, f.production_counts, AS_OF)
+
+
 # --- catalog ----------------------------------------------------------------
 
 def list_equipment(spark: SparkSession, root: str) -> DataFrame:
@@ -321,6 +342,16 @@ def evaluate_retrieval(spark: SparkSession, root: str) -> DataFrame:
     return search.evaluate_retrieval(f.retrieval_cases, f.search_queries, _corpus(f), 0.55)
 
 
+def tune_search_threshold(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.tune_search_threshold(f.retrieval_cases, f.search_queries, _corpus(f))
+
+
+def similar_past_faults(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.similar_past_faults(f.status_logs, f.status_log_embeddings, AS_OF)
+
+
 def enrich_reason_text(spark: SparkSession, root: str) -> DataFrame:
     f = _fleet(spark, root)
     return search.enrich_reason_text(f.status_logs, f.equipment)
@@ -370,6 +401,25 @@ def embed_status_reasons(spark: SparkSession, root: str, store: str | None = Non
     return target.read("status_log_embeddings")
 
 
+def sync_reason_vectors(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Keep, encode or remove reason vectors so that they match the log, and publish the new
+    vector table.
+
+    Tables that ``store`` holds (from ``refresh_fleet_tables``, say) come from there, others
+    from ``root``. A reload marks the stored vectors stale; then all are encoded again, and
+    publishing clears the mark. Without ``store``, a new run folder of the shared folder is used."""
+    from millpulse.session import ensure_checkpoint_dir, run_folder
+    from millpulse.sources.store import TableStore
+
+    ensure_checkpoint_dir(spark)
+    f, target, name = _fleet(spark, root), TableStore(spark, store or run_folder(spark, "sync_reason_vectors")), "status_log_embeddings"
+    tables, stale = target.snapshot(), name in target.stale_tables()
+    changes = vectors.sync_reason_vectors(tables.get("status_logs", f.status_logs), tables.get(name, f.status_log_embeddings),
+                                          stale).checkpoint()
+    target.publish({name: changes.where("action != 'removed'").select("status_log_id", "embedding")})
+    return changes
+
+
 def embed_search_queries(spark: SparkSession, root: str) -> DataFrame:
     return vectors.embed_queries(_fleet(spark, root).search_queries)
 
@@ -405,6 +455,10 @@ def verify_counts(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.verify_counts(workbooks.WorkbookLoad(_fleet(spark, root).workbook_files))
 
 
+def verify_log_machines(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.verify_log_machines(workbooks.WorkbookLoad(_fleet(spark, root).workbook_files))
+
+
 def refresh_fleet_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rebuild the three fleet tables from every upload into a versioned store (a new
     run folder in the shared folder unless ``store`` is given)."""

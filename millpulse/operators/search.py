@@ -9,8 +9,9 @@ after scoring, on the surviving hits, which ``rank_hits`` ranks.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millpulse.operators.status import DEFAULT_AS_OF, status_intervals
 from millpulse.plans.ranking import in_order
 from millpulse.session import ensure_checkpoint_dir
 
@@ -87,57 +89,57 @@ def _cosine_block(c: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.divide(sims, denom, out=np.zeros_like(sims), where=denom > 0)
 
 
-def score_pairs(corpus: DataFrame, queries: DataFrame, threshold: float | None = 0.0,
-                per_query_limit: int | None = None, query_block: int = QUERY_BLOCK) -> DataFrame:
-    """(query_id, status_log_id, similarity) for every scored pair with
-    ``similarity >= threshold`` (all scored pairs when ``threshold`` is None).
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]  # query ids, vector ids, their similarities
 
-    A pair is scored when both vectors have the same length and no NaN. With
-    ``per_query_limit`` each batch keeps only its best pairs per query (by
-    similarity, then id), a partial top-k that the caller finishes. Any number of
-    queries is scored, about ``query_block`` in each pass over the corpus.
-    """
-    parts = [_score_block(corpus, block, threshold, per_query_limit) for block in _query_blocks(queries, query_block)]
+
+def _score_blocks(corpus: DataFrame, queries: DataFrame, use: Callable[[Block], pd.DataFrame], schema: T.StructType | str,
+                  query_block: int = QUERY_BLOCK) -> DataFrame:
+    """What ``use`` makes of the similarities of a batch of vectors with a block of queries.
+
+    A pair is scored when both vectors have the same length and no NaN. Any number of
+    queries is scored, about ``query_block`` in each pass over the corpus."""
+    parts = [_score_block(corpus, block, use, schema) for block in _query_blocks(queries, query_block)]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _score_block(corpus: DataFrame, queries: DataFrame, threshold: float | None,
-                 per_query_limit: int | None) -> DataFrame:
-    """``score_pairs`` for one block of queries, which is broadcast."""
-    spark = corpus.sparkSession
-    qmat = _query_matrix(queries)
-    bq = spark.sparkContext.broadcast(qmat)
+def _score_block(corpus: DataFrame, queries: DataFrame, use: Callable[[Block], pd.DataFrame],
+                 schema: T.StructType | str) -> DataFrame:
+    """``_score_blocks`` for one block of queries, which is broadcast."""
+    shared = corpus.sparkSession.sparkContext.broadcast(_query_matrix(queries))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mats = bq.value
         for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = pdf["status_log_id"].to_numpy()
-            vecs = pdf["embedding"].to_numpy()
-            lens = np.fromiter((len(v) if v is not None else -1 for v in vecs), dtype=np.int64, count=len(vecs))
-            for dim, (qids, qm) in mats.items():
-                sel = np.nonzero(lens == dim)[0]
-                if len(sel) == 0 or len(qids) == 0:
-                    continue
-                c = np.vstack([np.asarray(vecs[i], dtype=np.float64) for i in sel])
-                ok = ~np.isnan(c).any(axis=1)
-                if not ok.any():
+            vectors = pdf["embedding"].to_numpy()
+            lengths = np.fromiter((-1 if v is None else len(v) for v in vectors), np.int64, len(vectors))
+            for dim, (query_ids, matrix) in shared.value.items():
+                own = np.flatnonzero(lengths == dim)
+                if not len(own):
                     continue
-                c, cid = c[ok], ids[sel][ok]
-                sims = _cosine_block(c, qm)
-                keep = np.ones_like(sims, dtype=bool) if threshold is None else sims >= threshold
-                ci, qi = np.nonzero(keep)
-                out = pd.DataFrame({"query_id": qids[qi], "status_log_id": cid[ci],
-                                    "similarity": sims[ci, qi]})
-                if per_query_limit is not None and len(out):
-                    out = (out.sort_values(["query_id", "similarity", "status_log_id"],
-                                           ascending=[True, False, True])
-                           .groupby("query_id", sort=False).head(per_query_limit))
-                if len(out):
-                    yield out
-
-    return corpus.select("status_log_id", "embedding").mapInPandas(score, SCORE_SCHEMA)
+                rows = np.vstack([np.asarray(vectors[i], np.float64) for i in own])
+                whole = ~np.isnan(rows).any(axis=1)
+                if whole.any():
+                    yield use((query_ids, pdf["status_log_id"].to_numpy()[own[whole]], _cosine_block(rows[whole], matrix).T))
+
+    return corpus.select("status_log_id", "embedding").mapInPandas(score, schema)
+
+
+def score_pairs(corpus: DataFrame, queries: DataFrame, threshold: float | None = 0.0,
+                per_query_limit: int | None = None, query_block: int = QUERY_BLOCK) -> DataFrame:
+    """(query_id, status_log_id, similarity) for every scored pair with
+    ``similarity >= threshold`` (all scored pairs when ``threshold`` is None).
+
+    With ``per_query_limit`` each batch keeps only its best pairs per query (by
+    similarity, then id), a partial top-k that the caller finishes."""
+    def pairs(block: Block) -> pd.DataFrame:
+        query_ids, ids, sims = block
+        q, v = np.nonzero(np.ones_like(sims, bool) if threshold is None else sims >= threshold)
+        out = pd.DataFrame({"query_id": query_ids[q], "status_log_id": ids[v], "similarity": sims[q, v]})
+        if per_query_limit is None:
+            return out
+        return (out.sort_values(["query_id", "similarity", "status_log_id"], ascending=[True, False, True])
+                .groupby("query_id", sort=False).head(per_query_limit))
+
+    return _score_blocks(corpus, queries, pairs, SCORE_SCHEMA, query_block)
 
 
 def rank_hits(hits: DataFrame, group: str = "query_id", score: str = "similarity",
@@ -187,28 +189,131 @@ def evaluate_retrieval(cases: DataFrame, queries: DataFrame, corpus: DataFrame,
     """Per labelled case: best rank and similarity of the expected reason among the
     query's hits (threshold 0), and whether both meet their limits.
 
-    Only the best hit with the expected text is looked for; its rank is one more than
-    the number of the query's hits ahead of it."""
+    First, only vectors with an expected text are scored, to find each case's best hit. Its rank
+    is one more than the number of hits ahead of it, which the tasks count without listing them."""
     ensure_checkpoint_dir(corpus.sparkSession)
     asked = queries.join(cases.select("query_id").distinct(), "query_id", "left_semi")
-    hits = score_pairs(corpus, asked, 0.0).checkpoint()
-    place = F.struct((-F.col("similarity")).alias("s"), F.col("status_log_id").alias("id"))
+    wanted = cases.select("case_id", "query_id", F.col("expected_reason").alias("reason"))
+    expected = corpus.join(wanted.select("reason").distinct(), "reason", "left_semi")
     best = (
-        cases.select("case_id", "query_id", F.col("expected_reason").alias("reason"))
-        .join(hits.join(corpus.select("status_log_id", "reason"), "status_log_id"), ["query_id", "reason"])
-        .groupBy("case_id", "query_id").agg(F.min(place).alias("_place"))
+        wanted.join(score_pairs(expected, asked, 0.0).join(expected.select("status_log_id", "reason"), "status_log_id"),
+                    ["query_id", "reason"])
+        .groupBy("case_id", "query_id").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "status_log_id")).alias("_best"))
+        .select("case_id", "query_id", (-F.col("_best.s")).alias("similarity"), F.col("_best.status_log_id").alias("id")).checkpoint()
+    )
+    out = cases.join(best.drop("query_id", "id").join(_places(corpus, asked, best), "case_id"), "case_id", "left")
+    rank_ok = F.coalesce(F.col("best_rank") <= F.col("max_rank"), F.lit(False))
+    score_ok = F.coalesce(F.col("similarity") >= F.lit(min_similarity), F.lit(False))
+    return out.select("case_id", "query_id", "best_rank", "similarity", rank_ok.alias("rank_ok"), score_ok.alias("score_ok"),
+                      (rank_ok & score_ok).alias("passed"))
+
+
+def _places(corpus: DataFrame, queries: DataFrame, marked: DataFrame) -> DataFrame:
+    """(case_id, best_rank): the rank among its query's hits of every hit in ``marked``
+    (case_id, query_id, similarity, id), a table of labelled cases."""
+    marks: dict[int, list[tuple[int, float, int]]] = {}
+    for r in marked.collect():
+        marks.setdefault(r.query_id, []).append((r.case_id, r.similarity, r.id))
+
+    def ahead(block: Block) -> pd.DataFrame:
+        rows = []
+        for query, sims in zip(block[0], block[2]):
+            for case, similarity, hit in marks.get(int(query), []):
+                rows.append((case, int(((sims > similarity) | ((sims == similarity) & (block[1] <= hit))).sum())))
+        return pd.DataFrame(rows, columns=["case_id", "n"])
+
+    return _score_blocks(corpus, queries, ahead, "case_id long, n long").groupBy("case_id").agg(
+        F.sum("n").cast("int").alias("best_rank"))
+
+
+def tune_search_threshold(cases: DataFrame, queries: DataFrame, corpus: DataFrame, steps: int = 20) -> DataFrame:
+    """For ``steps`` thresholds from 0 up to 1: how many labelled cases succeed and how many
+    hits all searches have. Tasks count hits between two thresholds; no pair leaves them."""
+    spark = corpus.sparkSession
+    bounds = np.array([i / steps for i in range(steps)])
+
+    def count(block: Block) -> pd.DataFrame:
+        reached = np.searchsorted(bounds, block[2].ravel(), side="right")  # thresholds that a pair meets
+        n = np.bincount(reached[reached > 0] - 1, minlength=steps)
+        return pd.DataFrame({"step": np.flatnonzero(n), "n": n[n > 0]})
+
+    between = _score_blocks(corpus, queries, count, "step int, n long").groupBy("step").agg(F.sum("n").alias("_hits"))
+    found = evaluate_retrieval(cases, queries, corpus).where("rank_ok").select("similarity")
+    rows = spark.createDataFrame([(i, float(b)) for i, b in enumerate(bounds)], "step int, _bound double")
+    at_least = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per step
+    passed = rows.join(found, F.col("similarity") >= F.col("_bound")).groupBy("step").agg(F.count("*").alias("passed"))
+    totals = cases.agg(F.count("*").alias("cases")).join(queries.agg(F.count("*").alias("_queries")))
+    return (
+        rows.join(between, "step", "left").withColumn("hits", F.sum(F.coalesce("_hits", F.lit(0))).over(at_least))
+        .join(passed, "step", "left").join(F.broadcast(totals))
+        .select(F.col("_bound").cast("decimal(3,2)").alias("threshold"), "cases", F.coalesce("passed", F.lit(0)).alias("passed"),
+                "hits", F.try_divide("hits", "_queries").alias("hits_per_query"))
     )
+
+
+def nearest_in_blocks(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
+    """The ``k`` most similar candidates of every query, for two tables (id, embedding) that
+    both grow: (query_id, rank, id, similarity), ties to the smaller id.
+
+    Both tables are dealt into blocks, and every pair of blocks is a task of bounded size
+    that keeps its own best ``k`` per query. A zero vector takes no part, nor does one
+    with a NULL or NaN."""
+    x = F.col("embedding")
+    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v)) & F.exists(x, lambda v: v != 0)
+    # New aliases, as both tables may come from one.
+    queries, candidates = (t.where(usable).select(F.col("id").alias("id"), x.alias("embedding")) for t in (queries, candidates))
+    n_queries, n_candidates = (max(1, math.ceil(t.count() / block_rows)) for t in (queries, candidates))
+
+    def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+    def matrices(pdf: pd.DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        by_length = pdf.groupby(pdf["embedding"].map(len))
+        return {n: (g["id"].to_numpy(), np.vstack(g["embedding"]).astype(np.float64)) for n, g in by_length}
+
+    def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        theirs, out = matrices(right), []
+        for length, (query_ids, matrix) in matrices(left).items():
+            if length not in theirs:
+                continue
+            ids, rows = theirs[length]
+            order = np.argsort(ids, kind="stable")
+            ids, rows = ids[order], rows[order]
+            for query, sims in zip(query_ids, _cosine_block(matrix, rows)):
+                top = np.argsort(-sims, kind="stable")[:k]  # ids ascend, so ties go to the smaller one
+                out.append(pd.DataFrame({"query_id": query, "id": ids[top], "similarity": sims[top]}))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "similarity": []})
+
     found = (
-        hits.join(best, "query_id").where(place <= F.col("_place"))
-        .groupBy("case_id").agg(F.struct(F.count("*").alias("rank"), F.min("similarity").alias("similarity")).alias("_best"))
+        dealt(queries, "_q", n_queries, "_c", n_candidates).groupBy("_q", "_c")
+        .cogroup(dealt(candidates, "_c", n_candidates, "_q", n_queries).groupBy("_q", "_c"))
+        .applyInPandas(best, "query_id long, id long, similarity double")
+    )
+    order = Window.partitionBy("query_id").orderBy(F.desc("similarity"), "id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "similarity")
+
+
+def similar_past_faults(logs: DataFrame, embeddings: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """For every machine now in fault: the ``k`` past faults of the fleet with the most similar
+    reasons, how long each lasted, and what ended it."""
+    ensure_checkpoint_dir(logs.sparkSession)
+    faults = status_intervals(logs, as_of, detail=True).where(F.col("status") == "fault").checkpoint()
+    vectors = embeddings.select(F.col("status_log_id").alias("id"), "embedding")
+
+    def with_vectors(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("log_id").alias("id")).join(vectors, "id")
+
+    now, past = faults.where("next_status is null"), faults.where("next_status != 'fault'")
+    found = nearest_in_blocks(with_vectors(now), with_vectors(past), k)
+    return (
+        found.withColumnsRenamed({"query_id": "log_id", "id": "past_log_id"})
+        .join(now.select("log_id", "equipment_id"), "log_id")
+        .join(past.select(F.col("log_id").alias("past_log_id"), F.col("equipment_id").alias("past_equipment_id"), "reason", "minutes",
+                          F.col("next_status").alias("ended_by"), F.col("next_reason").alias("ended_reason")), "past_log_id")
+        .select("log_id", "rank", "equipment_id", "past_log_id", "past_equipment_id", "similarity", "reason", "minutes",
+                "ended_by", "ended_reason")
     )
-    out = cases.join(found, "case_id", "left")
-    rank_ok = F.coalesce(F.col("_best.rank") <= F.col("max_rank"), F.lit(False))
-    score_ok = F.coalesce(F.col("_best.similarity") >= F.lit(min_similarity), F.lit(False))
-    return out.select(
-        "case_id", "query_id", F.col("_best.rank").cast("int").alias("best_rank"),
-        F.col("_best.similarity").alias("similarity"),
-        rank_ok.alias("rank_ok"), score_ok.alias("score_ok"), (rank_ok & score_ok).alias("passed"))
 
 
 def enrich_reason_text(logs: DataFrame, equipment: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from millpulse.functions.columns import MICROS_PER_MINUTE, status_colour
 from millpulse.functions.text import normalise_reason
-from millpulse.plans.sequence import ROLE, chunk_window, time_chunk, with_halo
+from millpulse.plans.ranking import in_order
+from millpulse.plans.sequence import ROLE, chunk_window, in_force, time_chunk, with_halo
+from millpulse.session import ensure_checkpoint_dir
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1)
 KNOWN_STATUSES = ("running", "stopped", "maintenance", "fault")
@@ -82,8 +84,8 @@ def check_status_consistency(equipment: DataFrame, logs: DataFrame) -> DataFrame
 def log_sequence(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                  chunk_unit: str = "day") -> DataFrame:
     """Each log entry before ``as_of`` with its neighbours in ``(ts, id)`` order:
-    ``prev_status`` (new status of the previous entry), ``next_ts`` and
-    ``next_status`` (NULL for the machine's last entry)."""
+    ``prev_status`` (new status of the previous entry), ``next_ts``,
+    ``next_status`` and ``next_reason`` (NULL for the machine's last entry)."""
     keys, order = ["equipment_id"], ["ts", "id"]
     payload = ["new_status", "old_status", "reason"]
     before_as_of = logs.where(F.col("ts") < F.lit(as_of))
@@ -95,6 +97,7 @@ def log_sequence(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
             "prev_status": F.lag("new_status").over(w),
             "next_ts": F.lead("ts").over(w),
             "next_status": F.lead("new_status").over(w),
+            "next_reason": F.lead("reason").over(w),
         })
         .where(F.col(ROLE) == 0)
         .drop(ROLE, "_chunk")
@@ -118,7 +121,7 @@ def status_intervals(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     )
     cols = ["log_id", "equipment_id", "status", "start_ts", "end_ts", "minutes"]
     if detail:
-        cols += ["micros", "reason", "prev_status", "next_status"]
+        cols += ["micros", "reason", "prev_status", "next_status", "next_reason"]
     return out.select(*cols)
 
 
@@ -219,6 +222,42 @@ def fault_episodes(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
         F.col("next_status").alias("ended_by"))
 
 
+def downtime_by_reason(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Downtime (every interval that isn't 'running') by the normalised reason of the entry
+    that began it, worst first, with each reason's share and the share of all reasons up to it.
+
+    Missing and empty reasons are one row, with the reason NULL. Texts are normalised once per
+    machine and text, and the running share never brings all reasons into one task."""
+    ensure_checkpoint_dir(logs.sparkSession)
+    down = (
+        status_intervals(logs, as_of, detail=True).where(F.col("status") != "running").groupBy("reason", "equipment_id")
+        .agg(F.count("*").alias("_n"), F.sum("micros").alias("_micros"))
+        .withColumn("reason", F.nullif(normalise_reason(F.col("reason")), F.lit("")))
+        .groupBy("reason").agg(F.sum("_n").alias("intervals"), F.count_distinct("equipment_id").alias("machines"),
+                               F.sum("_micros").alias("_micros")).checkpoint()
+    )
+    total = F.lit(down.agg(F.sum("_micros")).first()[0])
+    ranked = in_order(down, [F.desc("_micros"), F.asc_nulls_last("reason")], "rank", {"_so_far": "_micros"})
+    return ranked.select(
+        "rank", "reason", "intervals", "machines", (F.col("_micros") / F.lit(MICROS_PER_MINUTE)).alias("minutes"),
+        F.try_divide(F.col("_micros"), total).alias("share"), F.try_divide(F.col("_so_far"), total).alias("cumulative_share"))
+
+
+def fault_onsets(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Entries that took a machine from another state, or none, into 'fault'."""
+    iv = status_intervals(logs, as_of, detail=True)
+    return iv.where((F.col("status") == "fault") & F.coalesce(F.col("prev_status") != "fault", F.lit(True))).select(
+        "log_id", "equipment_id", "start_ts")
+
+
+def status_in_force(readings: DataFrame, logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Add ``status``, the logged state of the machine at the time of each row; NULL before
+    its first entry and from ``as_of`` on."""
+    changes = logs.where(F.col("ts") < F.lit(as_of)).select("equipment_id", "ts", "id", F.col("new_status").alias("status"))
+    found = in_force(readings, changes, ["equipment_id"], "ts", ["id"], ["status"])
+    return found.withColumn("status", F.when(F.col("ts") < F.lit(as_of), F.col("status")))
+
+
 def repair_metrics(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per machine: failures (entries into fault), fault and running minutes, mean time
     to repair and mean time between failures."""

@@ -14,6 +14,11 @@ partition the window by ``(key, chunk)`` instead:
   non-empty chunk, far smaller than the data), and the carried value is folded
   into the in-chunk scan.
 
+* ``in_force`` is an as-of join: it gives every row the state that the last change
+  before it left, by carrying changes along the merged sequence of both tables.
+* ``flagged_runs`` finds the maximal runs of rows with a flag. Every chunk sums up its
+  own runs, and runs that cross from one chunk to the next are joined afterwards.
+
 Chunk boundaries must be monotone in the ordering: every row of chunk ``c``
 orders before every row of chunk ``c' > c``. ``time_chunk`` on the first
 ordering column and ``id_chunk`` on an id ordering both satisfy this.
@@ -21,7 +26,7 @@ ordering column and ``id_chunk`` on an id ordering both satisfy this.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,3 +147,49 @@ def carry_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
         .withColumn(out, F.greatest(F.col(out), F.col("_carried")))
         .drop("_carried", CHUNK)
     )
+
+
+def in_force(rows: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str, change_order: Sequence[str],
+             state: Sequence[str], chunk_unit: str = "hour") -> DataFrame:
+    """Add the columns ``state`` of the last change of the same key at or before each row's
+    ``ts``; NULL before the first one. Of changes at the same time, the last by
+    ``change_order`` counts."""
+    seq = [f"_seq{i}" for i in range(len(change_order))]
+    merged = (
+        changes.select(*keys, ts, F.lit(0).alias("_row"), *[F.col(c).alias(s) for c, s in zip(change_order, seq)],
+                       F.struct(*state).alias("_state"))
+        .unionByName(rows.select(*keys, ts, F.lit(1).alias("_row"), F.struct(*rows.columns).alias("_own")), allowMissingColumns=True)
+    )
+    carried = carry_last(merged, keys, [ts, "_row", *seq], time_chunk(ts, chunk_unit), "_state", "_found")
+    return carried.where("_row = 1").select("_own.*", *[F.col("_found")[c].alias(c) for c in state])
+
+
+def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, flag: Column,
+                 highest: Mapping[str, Column] | None = None) -> DataFrame:
+    """Maximal runs of consecutive rows with ``flag``, per key and in order: ``first`` and
+    ``last`` (the order columns of a run's ends), ``n_rows``, and the maximum over the run of
+    every column in ``highest``. A NULL flag ends a run."""
+    highest = dict(highest or {})
+    w = chunk_window(keys, order)
+    on = F.coalesce(F.col("_on"), F.lit(False))
+    place = F.struct(*order)
+    marked = (
+        df.select(*keys, *order, flag.alias("_on"), *[c.alias(name) for name, c in highest.items()]).withColumn(CHUNK, chunk)
+        .withColumn("_starts", (on & ~F.coalesce(F.lag(on).over(w), F.lit(False))).cast("int"))
+        .withColumn("_run", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    # Run 0 is what comes before a chunk's first run; every other one ends with the rows up to the next.
+    parts = marked.groupBy(*keys, CHUNK, "_run").agg(
+        F.min(F.when(on, place)).alias("first"), F.max(F.when(on, place)).alias("last"), F.count_if(on).alias("n_rows"),
+        F.bool_and(on).alias("_open"), F.min(place).alias("_begin"), *[F.max(F.when(on, F.col(c))).alias(c) for c in highest])
+    # One row per chunk and run: a part goes on with a run that reached the end of the chunk before.
+    along = Window.partitionBy(*keys).orderBy("_begin")
+    goes_on = F.coalesce(F.lag("_open").over(along), F.lit(False)) & (F.lag(CHUNK).over(along) != F.col(CHUNK)) & (F.col("_run") == 1)
+    return (
+        parts.withColumn("_new", (~goes_on).cast("int"))
+        .withColumn("_id", F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where("n_rows > 0").groupBy(*keys, "_id")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n_rows"),
+             *[F.max(c).alias(c) for c in highest])
+        .drop("_id")
+    )

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpulse.functions.columns import band, clean_measures, status_colour, unpivot_params
 from millpulse.operators.readings import READING_COLS, available_sensors, latest_readings, readings_at
 from millpulse.operators.status import update_equipment_status
-from millpulse.plans.sequence import ROLE, carry_last, chunk_window, time_chunk, with_halo
+from millpulse.plans.sequence import flagged_runs, time_chunk
 from millpulse.schemas import DEFAULT_CRITICAL, DEFAULT_WARNING, GAUGE_FACTOR
 
 # Warning limit, critical limit and gauge end where one set serves all machines.
@@ -115,6 +115,12 @@ def selection_gauges(readings: DataFrame, selections: DataFrame,
     )
 
 
+def worst_band() -> Column:
+    """The worst band that any of a machine's gauges is in, from their counts; NULL without gauges."""
+    return (F.when(F.col("n_critical") > 0, "critical").when(F.col("n_warning") > 0, "warning")
+            .when(F.col("n_gauges") > 0, "normal"))
+
+
 def equipment_dashboard(equipment: DataFrame, logs: DataFrame, readings: DataFrame,
                         limits: DataFrame) -> DataFrame:
     """Per machine: details, derived status and colour, latest reading time and the
@@ -130,16 +136,9 @@ def equipment_dashboard(equipment: DataFrame, logs: DataFrame, readings: DataFra
         .join(gauges, derived["id"] == gauges["equipment_id"], "left").drop("equipment_id")
     )
     n = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("n_gauges", "n_warning", "n_critical")}
-    worst = (
-        F.when(n["n_critical"] > 0, F.lit("critical"))
-        .when(n["n_warning"] > 0, F.lit("warning"))
-        .when(n["n_gauges"] > 0, F.lit("normal"))
-    )
-    return out.select(
+    return out.withColumns(n).select(
         "id", "name", "equipment_type", "location", "status",
-        status_colour("status").alias("colour"), "latest_ts",
-        n["n_gauges"].alias("n_gauges"), n["n_warning"].alias("n_warning"),
-        n["n_critical"].alias("n_critical"), worst.alias("worst_band"))
+        status_colour("status").alias("colour"), "latest_ts", *n, worst_band().alias("worst_band"))
 
 
 def threshold_breach_episodes(readings: DataFrame, equipment: DataFrame, limits: DataFrame,
@@ -147,29 +146,12 @@ def threshold_breach_episodes(readings: DataFrame, equipment: DataFrame, limits:
     """Maximal runs of warning-or-critical values per machine and parameter (NULL
     values skipped), with first id, time span, length, peak and whether they went
     critical."""
-    keys, order = ["equipment_id", "param"], ["ts", "id"]
-    banded = classify_readings(readings, equipment, limits).where(F.col("value").isNotNull())
-    banded = banded.withColumn("_breach", F.col("band").isin("warning", "critical"))
-    framed = with_halo(banded, keys, order, time_chunk("ts", chunk_unit),
-                       ["value", "band", "_breach"], before=1)
-    prev_breach = F.lag("_breach").over(chunk_window(keys, order))
-    starts = (
-        framed.withColumn("_prev", prev_breach)
-        .where(F.col(ROLE) == 0)
-        .drop(ROLE, "_chunk")
-        .where("_breach")
-        .withColumn("_start", F.when(~F.coalesce(F.col("_prev"), F.lit(False)),
-                                     F.struct(F.col("ts"), F.col("id"))))
-    )
-    grouped = carry_last(starts, keys, order, time_chunk("ts", chunk_unit), "_start", "_episode")
-    return (
-        grouped.groupBy(*keys, F.col("_episode.id").alias("start_id"))
-        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-             F.count("*").alias("n_readings"), F.max("value").alias("peak_value"),
-             F.bool_or(F.col("band") == "critical").alias("reached_critical"))
-        .select("equipment_id", "param", "start_id", "start_ts", "end_ts", "n_readings",
-                "peak_value", "reached_critical")
-    )
+    banded = classify_readings(readings, equipment, limits).where("value is not null")
+    runs = flagged_runs(banded, ["equipment_id", "param"], ["ts", "id"], time_chunk("ts", chunk_unit),
+                        F.col("band").isin("warning", "critical"),
+                        {"peak_value": F.col("value"), "reached_critical": F.col("band") == "critical"})
+    return runs.select("equipment_id", "param", F.col("first.id").alias("start_id"), F.col("first.ts").alias("start_ts"),
+                       F.col("last.ts").alias("end_ts"), F.col("n_rows").alias("n_readings"), "peak_value", "reached_critical")
 
 
 def daily_band_counts(readings: DataFrame, equipment: DataFrame, limits: DataFrame) -> DataFrame:

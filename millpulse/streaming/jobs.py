@@ -81,6 +81,16 @@ def stream_fault_alerts(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{out}/alerts")
 
 
+def stream_equipment_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    out = _folder(spark, "stream_equipment_dashboard", out)
+    f = Fleet(spark, root)
+    updates = live.dashboard_updates(
+        live.read_stream(spark, _source(root, "sensor_readings"), SENSOR_READINGS),
+        live.read_stream(spark, _source(root, "status_logs"), STATUS_LOGS), f.equipment, f.sensor_limits)
+    live.start_changelog(updates, out, f"{out}/_checkpoint").awaitTermination()
+    return live.read_dashboard(spark, out, f.equipment)
+
+
 def stream_workbook_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from millpulse.streaming.ingest import read_ingest_log, start_workbook_ingest
 

@@ -22,14 +22,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from millpulse.functions.columns import band, clean_measures, nan_to_null, unpivot_params
-from millpulse.operators.limits import with_limits
+from millpulse.functions.columns import band, clean_measures, nan_to_null, status_colour, unpivot_params
+from millpulse.operators.limits import with_limits, worst_band
 from millpulse.operators.readings import READING_COLS
 from millpulse.schemas import PARAMS
 from millpulse.sources.tables import read_if_written
@@ -152,6 +152,60 @@ def threshold_alerts(reading_stream: DataFrame, equipment: DataFrame, limits: Da
     )
 
 
+# --- the dashboard from two streams --------------------------------------------
+
+_DASHBOARD_SCHEMA = _schema(id=_LONG, logged=T.BooleanType(), status=_TEXT, latest_ts=_TIME,
+                            n_gauges=_LONG, n_warning=_LONG, n_critical=_LONG)
+
+
+def dashboard_updates(reading_stream: DataFrame, log_stream: DataFrame, equipment: DataFrame, limits: DataFrame) -> DataFrame:
+    """A machine's dashboard figures whenever a reading or a log entry of it arrives.
+
+    Both streams feed one aggregate, whose state per machine is its newest reading and its
+    newest entry, so one checkpoint holds the progress and the state of both. Machine types and
+    limits are static. Machines missing from ``equipment`` are left out."""
+    reading = F.struct("ts", "id", *PARAMS)
+    entry = F.struct("ts", "id", F.col("new_status").alias("status"))
+    events = reading_stream.select("equipment_id", reading.alias("reading")).unionByName(
+        log_stream.select("equipment_id", entry.alias("entry")), allowMissingColumns=True)
+    newest = events.groupBy("equipment_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(f"{c}.ts", f"{c}.id"))).alias(c) for c in ("reading", "entry")])
+
+    # Every machine's limits as a row: sensors x types, a small table.
+    pairs = F.broadcast(equipment.select("equipment_type").distinct()).crossJoin(
+        equipment.sparkSession.createDataFrame([(p,) for p in PARAMS], "param string"))
+    by_type = with_limits(pairs, limits).groupBy("equipment_type").agg(
+        *[F.max(F.when(F.col("param") == p, F.struct("warning", "critical"))).alias(f"_{p}") for p in PARAMS])
+    machines = equipment.select(F.col("id").alias("equipment_id"), "equipment_type").join(F.broadcast(by_type), "equipment_type")
+
+    def count(*bands: str) -> Column:
+        out = F.lit(0)
+        for p in PARAMS:
+            value = nan_to_null(F.col(f"reading.{p}"))
+            shown = value.isNotNull() & (value != 0) & band(value, f"_{p}.warning", f"_{p}.critical").isin(*bands)
+            out = out + F.coalesce(shown, F.lit(False)).cast("int")
+        return out.cast("long")
+
+    return newest.join(machines, "equipment_id").select(
+        F.col("equipment_id").alias("id"), F.col("entry").isNotNull().alias("logged"), F.col("entry.status").alias("status"),
+        F.col("reading.ts").alias("latest_ts"), count("normal", "warning", "critical").alias("n_gauges"),
+        count("warning").alias("n_warning"), count("critical").alias("n_critical"))
+
+
+def read_dashboard(spark: SparkSession, out: str, equipment: DataFrame) -> DataFrame:
+    """The dashboard so far: a row for every machine, with its stored status until an entry
+    arrives."""
+    live = read_changelog(spark, out, ["id"], _DASHBOARD_SCHEMA).withColumnRenamed("status", "_logged_status")
+    status = F.when(F.col("logged"), F.col("_logged_status")).otherwise(F.col("status"))
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("n_gauges", "n_warning", "n_critical")}
+    return (
+        equipment.select("id", "name", "equipment_type", "location", "status").join(live, "id", "left")
+        .withColumns({"status": status, **counts})
+        .select("id", "name", "equipment_type", "location", "status", status_colour("status").alias("colour"), "latest_ts",
+                *counts, worst_band().alias("worst_band"))
+    )
+
+
 # --- dwell over closed intervals -------------------------------------------------
 
 _ENTRY_SCHEMA = _schema(id=_LONG, equipment_id=_LONG, ts=_TIME, status=_TEXT, **_BATCH_FIELDS, day=_DAY)

@@ -79,6 +79,30 @@ def test_stream_current_status_and_latest_readings_with_restart(spark, sf001):
     assert got.count() == want.count() and diff.count() == 0
 
 
+def test_stream_dashboard_from_two_streams_with_restarts(spark, sf001):
+    f = Fleet(spark, sf001)
+    src, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    parts = {"readings": (f.sensor_readings, SENSOR_READINGS), "logs": (f.status_logs, STATUS_LOGS)}
+
+    def arrive(name, part):
+        table = parts[name][0]
+        table.where(F.abs(F.xxhash64("id")) % 4 == part).coalesce(1).write.mode("append").parquet(f"{src}/{name}")
+
+    def run():
+        streams = [live.read_stream(spark, f"{src}/{name}", schema, max_files=1) for name, (_, schema) in parts.items()]
+        live.start_changelog(live.dashboard_updates(*streams, f.equipment, f.sensor_limits), out, f"{out}/_cp").awaitTermination()
+
+    for name, (table, _) in parts.items():
+        table.limit(0).write.parquet(f"{src}/{name}")
+    # One stream is ahead of the other, and each run goes on where the last one stopped.
+    for arrivals in ([("logs", 0), ("logs", 1)], [("readings", 2), ("readings", 0)], [("logs", 3), ("readings", 3)],
+                     [("readings", 1), ("logs", 2)], []):
+        for name, part in arrivals:
+            arrive(name, part)
+        run()
+    assert _same(live.read_dashboard(spark, out, f.equipment), jobs.equipment_dashboard(spark, sf001))
+
+
 def test_stream_alerts_and_dwell_match_batch(spark, sf001):
     f = Fleet(spark, sf001)
     rsrc = tempfile.mkdtemp(prefix="stream-src-") + "/readings"

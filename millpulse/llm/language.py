@@ -84,7 +84,7 @@ def train_trigrams(docs: DataFrame, languages: Sequence[str], text: str = "text"
 
 
 def _priors(found: DataFrame, languages: int) -> tuple[DataFrame, DataFrame]:
-    """(host, host_prior) and (suffix, suffix_score): arrays of logarithms, a place per language."""
+    """(host, _host_prior) and (suffix, _suffix_score): arrays of logarithms, a place per language."""
     n = [f"n{i}" for i in range(languages)]
     hosts = found.where("guess >= 0").groupBy("host", "domain", "suffix").agg(
         *[F.count(F.when(F.col("guess") == i, 1)).alias(c) for i, c in enumerate(n)]).checkpoint()
@@ -106,8 +106,8 @@ def _priors(found: DataFrame, languages: int) -> tuple[DataFrame, DataFrame]:
     everything = sum(F.col(f"all{i}") for i in range(languages))
     suffixes = hosts.groupBy("suffix").agg(*sums).join(F.broadcast(all_rows)).select(
         "suffix", F.array(*[F.log((F.col(c) + sum(F.col(x) for x in n) / everything) / (F.col(f"all{i}") + 1))
-                            for i, c in enumerate(n)]).alias("suffix_score"))
-    return by_host.select("host", F.array(*[F.log(f"p{i}") for i in range(languages)]).alias("host_prior")), suffixes
+                            for i, c in enumerate(n)]).alias("_suffix_score"))
+    return by_host.select("host", F.array(*[F.log(f"p{i}") for i in range(languages)]).alias("_host_prior")), suffixes
 
 
 def identify_language(docs: DataFrame, model: np.ndarray, languages: Sequence[str], text: Column,
@@ -161,7 +161,7 @@ def identify_language(docs: DataFrame, model: np.ndarray, languages: Sequence[st
                             .when(F.col("_declared") == x, float(np.log(DECLARED_RIGHT))).otherwise(float(wrong)) for x in languages])
     none = F.array(*[F.lit(0.0) for _ in languages])
     beside = declaration
-    for part in (F.coalesce("host_prior", none), F.coalesce("suffix_score", none)):
+    for part in (F.coalesce("_host_prior", none), F.coalesce("_suffix_score", none)):
         beside = F.zip_with(beside, part, lambda a, b: a + b)
     # Text in another language is as likely there as in the average language.
     average = F.log(F.aggregate("_beside", F.lit(0.0), lambda total, x: total + F.exp(x)) / len(model))

@@ -81,7 +81,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
     replaces a column of that name); a document drawn in several passes has several rows.
 
     NULL in a level counts as ''. NULL and empty texts cost nothing and come with every whole
-    pass of their leaf, and with the last one as far as the order reaches them. Equal rows
+    pass of their leaf, and with the last one as far as the order reaches them. A leaf that has
+    no other texts is drawn once. Equal rows
     (same doc_id and text) are drawn together. A leaf's draw stays below its budget by less
     than one such document. An empty table gives no rows.
     """
@@ -98,8 +99,9 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Ma
     total = leaves.agg(F.sum("_all")).first()[0] or 0
     plan = leaf_budgets(leaves.withColumn("capacity", F.col("_all") * max_epochs), names, by_name, total * share)
     whole = F.floor(F.col("budget") * max_epochs / F.col("capacity"))
-    plan = _per_leaf(plan.select(*names, whole.alias("_whole"),
-                                 (F.col("budget") - whole * (F.col("capacity") / max_epochs)).alias("_rest")))
+    plan = plan.select(*names, whole.alias("_whole"), (F.col("budget") - whole * (F.col("capacity") / max_epochs)).alias("_rest"))
+    free = leaves.where(F.forall(F.array(F.col("_all") == 0, *[_weight(n, by_name) > 0 for n in names]), lambda x: x))
+    plan = _per_leaf(plan.unionByName(free.select(*names, F.lit(0).cast("long").alias("_whole"), F.lit(0.0).alias("_rest"))))
 
     # The last pass's order, in parts: sums of whole parts find the one where the budget
     # ends, and only that part's rows are summed one by one.

@@ -9,6 +9,7 @@ describes.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -107,11 +108,12 @@ def _tags(part: Slice, found: list[tuple[int, int, int]]) -> np.ndarray:
 
 
 def train_field(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> Field:
-    """Learn from at most about ``max_docs`` texts, chosen by a hash of doc_id, by maximum
-    likelihood. The tasks cut them into short word sequences: all that hold a secret, and
-    one more from each text."""
+    """Learn from at most about ``max_docs`` texts, chosen by a hash of doc_id and text, by
+    maximum likelihood. The tasks cut them into short word sequences: all that hold a secret,
+    and one more from each text. Without a secret to learn from, the field adds no spans."""
     share = min(1.0, max_docs / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select(F.col("text").cast("string"))
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) < math.ceil(share * (1 << 52))).select(
+        F.col("text").cast("string"))
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +132,9 @@ def train_field(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> Field:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.int64())), pa.array(y, pa.list_(pa.int64()))], ["x", "y"])
 
     rows = chosen.mapInArrow(sequences, "x array<long>, y array<long>").toArrow()
-    if not rows.num_rows:
-        return Field(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
     y = rows["y"].combine_chunks().flatten().to_numpy().reshape(-1, SEQUENCE)
+    if not y.any():
+        return Field(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
     x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(y), SEQUENCE, -1)
     weights, moment, square = np.zeros(FEATURES * 3 + 9), 0.0, 0.0
     for step in range(1, STEPS + 1):
@@ -208,12 +210,13 @@ def scan_secrets(docs: DataFrame, field: Field) -> DataFrame:
         for batch in batches:
             out = []
             for part in slices(batch["text"]):
-                tags = np.zeros(0, np.int64)
-                if len(part.starts):
+                if len(part.starts) and emission.any():
                     score = np.zeros((len(part.starts), 3)) + [0, LEANING, 0]
                     for column in _features(part).T:
                         score += emission[column]
                     tags = viterbi(score, transition, part.bounds)
+                else:
+                    tags = np.zeros(len(part.starts), np.int64)
                 points = np.concatenate(([0], np.cumsum((part.data & 0xC0) != 0x80)))
                 for i in range(len(part)):
                     found = _base(part, i)

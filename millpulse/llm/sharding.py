@@ -90,6 +90,6 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 40) -> Dat
     return (
         placed.join(parts, ["curve_index", "_part"]).withColumn("_rank", F.col("_first") + row)
         .withColumn("shard", F.expr(f"cast(_rank * {shards} div {total} as int)"))
-        .withColumn("slot", F.expr(f"_rank - (shard * {total} + {shards - 1}) div {shards}"))
+        .withColumn("slot", F.expr(f"_rank - (cast(shard as long) * {total} + {shards - 1}) div {shards}"))
         .select(*[F.col(f"`{c}`") for c in docs.columns], "curve_index", "shard", "slot")
     )

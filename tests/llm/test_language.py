@@ -28,9 +28,10 @@ def test_fuses_evidence(spark):
              (1005, "zq zq", None, "www.de.example", "de")]
     df = spark.createDataFrame(rows, "id long, text string, declared string, host string, language string")
     want = df.withColumnRenamed("language", "want")
-    out = identify_language(want.withColumn("confidence", F.lit("x")), model, languages, F.col("text"), F.col("declared"),
+    clashing = want.withColumns({"confidence": F.lit("x"), "host_prior": F.lit(1), "suffix_score": F.lit(2)})
+    out = identify_language(clashing, model, languages, F.col("text"), F.col("declared"),
                             F.col("host"), F.substring_index("host", ".", -1), 0.4)
-    assert out.columns == ["id", "text", "declared", "host", "want", "language", "confidence"]
+    assert out.columns == ["id", "text", "declared", "host", "want", "host_prior", "suffix_score", "language", "confidence"]
     assert [tuple(r) for r in out.where("language != want").select("id", "want", "language", "confidence").collect()] == []
     assert out.count() == len(rows)
     assert identify_language(want.limit(0), model, languages, F.col("text")).count() == 0

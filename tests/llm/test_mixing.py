@@ -58,3 +58,10 @@ def test_draws_spend_the_budget(spark):
     again = mix_sources(docs.repartition(7), ["lang", "source"], weights, share=0.8, max_epochs=3, seed=1)
     assert sorted(map(str, again.collect())) == sorted(map(str, out.collect()))
     assert mix_sources(docs.limit(0), ["lang"], weights).count() == 0
+
+
+def test_leaves_without_words_are_drawn_once(spark):
+    rows = [(i, "a b c", "en") for i in range(20)] + [(30, None, "de"), (31, "", "de"), (32, " ", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = mix_sources(docs, ["lang"], {"lang": {"fr": 0.0}}, share=1.0, max_epochs=3)
+    assert sorted((r.doc_id, r.epoch) for r in out.where("lang != 'en'").collect()) == [(30, 0), (31, 0)]

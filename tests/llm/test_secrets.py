@@ -37,6 +37,13 @@ def test_patterns_and_additions(spark):
     assert scan_secrets(docs.limit(0), train_field(docs.limit(0))).count() == 0
 
 
+def test_adds_nothing_without_secrets_to_learn_from(spark):
+    for texts in (["short text", "token: abcdefgh"], ["only plain words here " * 20] * 3):
+        docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+        found = [[tuple(s) for s in r.spans] for r in scan_secrets(docs, train_field(docs)).collect()]
+        assert sorted(found) == sorted(plain(t) for t in texts)
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(1)
     for _ in range(60):

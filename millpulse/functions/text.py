@@ -33,6 +33,23 @@ def normalise_reason(c: Column) -> Column:
     return _normalise_reason(c)
 
 
+def place_key(text: str | None) -> str | None:
+    """NFKC-normalised, lower-cased, trimmed text with single spaces."""
+    if text is None:
+        return None
+    return " ".join(unicodedata.normalize("NFKC", text).lower().split())
+
+
+@F.pandas_udf(T.StringType())
+def _normalise_place(s: pd.Series) -> pd.Series:
+    return s.map(place_key, na_action="ignore")
+
+
+def normalise_place(c: Column) -> Column:
+    """Grouping key of a place name: case, full-width forms and spacing do not matter."""
+    return _normalise_place(c)
+
+
 def _is_latin_or_digit(ch: str) -> bool:
     if ch.isdigit():
         return True

@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millpulse.operators import catalog, events, limits, production, quality, readings, reports, search, status, vectors
+from millpulse.operators import (
+    catalog, drifts, events, limits, locations, prediction, production, quality, readings, reports, search, status, vectors)
 from millpulse.sources import workbooks
 from millpulse.sources.tables import Fleet
 
@@ -116,6 +117,30 @@ def daily_energy_report(spark: SparkSession, root: str) -> DataFrame:
     return events.daily_energy_report(f.sensor_readings, f.status_logs, f.production_counts, AS_OF)
 
 
+def learn_fault_limits(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return events.learn_fault_limits(f.sensor_readings, f.status_logs, f.equipment, f.sensor_limits, 60, AS_OF)
+
+
+def predict_faults(spark: SparkSession, root: str) -> DataFrame:
+    """The risk of a fault on the day after the reporting month."""
+    f = _fleet(spark, root)
+    return prediction.predict_faults(f.equipment, f.status_logs, f.sensor_readings, f.sensor_limits,
+                                     REPORT_FIRST_DAY, REPORT_LAST_DAY, AS_OF)
+
+
+# --- locations ----------------------------------------------------------------
+
+def location_report(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return locations.location_report(f.equipment, f.status_logs, f.production_counts, AS_OF)
+
+
+def shared_stops(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return locations.shared_stops(f.status_logs, f.equipment, 10)
+
+
 # --- catalog ----------------------------------------------------------------
 
 def list_equipment(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +206,14 @@ def moving_average_anomalies(spark: SparkSession, root: str) -> DataFrame:
                                              "temperature", 6, 1.5)
 
 
+def find_slow_drifts(spark: SparkSession, root: str) -> DataFrame:
+    return drifts.find_slow_drifts(_fleet(spark, root).sensor_readings)
+
+
+def chart_points(spark: SparkSession, root: str) -> DataFrame:
+    return readings.chart_points(_fleet(spark, root).sensor_readings)
+
+
 def daily_sensor_stats(spark: SparkSession, root: str) -> DataFrame:
     return readings.daily_sensor_stats(_fleet(spark, root).sensor_readings)
 
@@ -352,6 +385,11 @@ def similar_past_faults(spark: SparkSession, root: str) -> DataFrame:
     return search.similar_past_faults(f.status_logs, f.status_log_embeddings, AS_OF)
 
 
+def find_noisy_reasons(spark: SparkSession, root: str) -> DataFrame:
+    f = _fleet(spark, root)
+    return search.find_noisy_reasons(f.search_queries, _corpus(f), 5)
+
+
 def enrich_reason_text(spark: SparkSession, root: str) -> DataFrame:
     f = _fleet(spark, root)
     return search.enrich_reason_text(f.status_logs, f.equipment)

@@ -1,5 +1,5 @@
 """Readings seen together with the status log: early signs of faults, stops that nobody
-logged, and energy use.
+logged, energy use, and limits that tell faults early.
 
 The two tables meet through time: the status in force at a reading
 (``status_in_force``), or time ranges joined by machine and the hour or day they touch.
@@ -14,23 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millpulse.functions.columns import MICROS_PER_MINUTE, clean_measures, nan_to_null, unpivot_params
+from millpulse.operators.limits import with_limits
 from millpulse.operators.production import daily_production
-from millpulse.operators.readings import READING_COLS
+from millpulse.operators.readings import READING_COLS, is_idle
 from millpulse.operators.status import DEFAULT_AS_OF, fault_onsets, split_at_midnight, status_in_force, status_intervals
 from millpulse.plans.medians import exact_medians
+from millpulse.plans.ranking import in_order
 from millpulse.plans.sequence import ROLE, chunk_window, flagged_runs, time_chunk, with_halo
 from millpulse.schemas import PARAMS
+from millpulse.session import ensure_checkpoint_dir
 
 SENSOR_ERROR = 9999.0  # what a power sensor reports when it fails
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
-def _idle() -> Column:
-    """All five measures are 0; a missing one leaves it open."""
-    idle = F.lit(True)
-    for p in PARAMS:
-        idle = idle & F.coalesce(F.col(p) == 0, F.lit(False))
-    return idle
+def _hours_before(onsets: DataFrame, minutes: int) -> DataFrame:
+    """Every onset with ``_begin``, ``minutes`` before it, once per clock hour (``_hour``) between them."""
+    begin = F.col("start_ts") - F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    hours = F.sequence(F.date_trunc("hour", begin), F.date_trunc("hour", "start_ts"), F.expr("INTERVAL 1 HOUR"))
+    return onsets.select("log_id", "equipment_id", "start_ts", begin.alias("_begin"), F.explode(hours).alias("_hour"))
 
 
 def fault_precursors(logs: DataFrame, readings: DataFrame, minutes: int = 60,
@@ -38,13 +40,11 @@ def fault_precursors(logs: DataFrame, readings: DataFrame, minutes: int = 60,
     """For every fault's onset and every sensor: the median of the ``minutes`` before it,
     the machine's usual median while running, and their ratio. Idle readings and missing
     values don't count."""
-    used = clean_measures(readings.select(*READING_COLS)).where(~_idle())
+    used = clean_measures(readings.select(*READING_COLS)).where(~is_idle())
     long = unpivot_params(used, ["equipment_id", "ts"]).where("value is not null")
 
     onsets = fault_onsets(logs, as_of)
-    begin = F.col("start_ts") - F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    hours = F.sequence(F.date_trunc("hour", begin), F.date_trunc("hour", "start_ts"), F.expr("INTERVAL 1 HOUR"))
-    near = onsets.select("log_id", "equipment_id", "start_ts", begin.alias("_begin"), F.explode(hours).alias("_hour"))
+    near = _hours_before(onsets, minutes)
     before = (
         used.withColumn("_hour", F.date_trunc("hour", "ts")).join(near, ["equipment_id", "_hour"])
         .where((F.col("ts") >= F.col("_begin")) & (F.col("ts") < F.col("start_ts")))
@@ -64,9 +64,64 @@ def fault_precursors(logs: DataFrame, readings: DataFrame, minutes: int = 60,
     )
 
 
+def learn_fault_limits(readings: DataFrame, logs: DataFrame, equipment: DataFrame, limits: DataFrame,
+                       minutes: int = 60, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per machine type and sensor: the limit that best tells the ``minutes`` before a fault from
+    usual running, and how well it and the configured limits do so.
+
+    A limit's gain is the share of values before faults that reach it, less the share of usual
+    values that do. Idle readings and missing values don't count, nor do machines missing from
+    ``equipment``. Values are counted before they are put in order, and the running counts
+    never bring a whole type into one task."""
+    ensure_checkpoint_dir(readings.sparkSession)
+    keys = ["equipment_type", "param"]
+    types = equipment.select(F.col("id").alias("equipment_id"), "equipment_type")
+    used = clean_measures(readings.select(*READING_COLS)).where(~is_idle()).join(types, "equipment_id")
+    faults = _hours_before(fault_onsets(logs, as_of), minutes).groupBy("equipment_id", "_hour").agg(
+        F.collect_list(F.struct("_begin", "start_ts")).alias("_faults"))
+    soon = F.exists("_faults", lambda f: (F.col("ts") >= f["_begin"]) & (F.col("ts") < f["start_ts"]))
+    marked = (
+        used.withColumn("_hour", F.date_trunc("hour", "ts")).join(faults, ["equipment_id", "_hour"], "left")
+        .select("equipment_id", "ts", "equipment_type", *PARAMS, F.coalesce(soon, F.lit(False)).alias("_soon"))
+    )
+    seen = status_in_force(marked, logs, as_of).where(F.col("_soon") | (F.col("status") == "running"))
+    counts = (
+        unpivot_params(seen, ["equipment_type", "_soon"]).where("value is not null").groupBy(*keys, "value")
+        .agg(F.count_if("_soon").alias("_before"), F.count_if(~F.col("_soon")).alias("_usual")).checkpoint()
+    )
+
+    limited = with_limits(counts, limits)
+    sizes = limited.groupBy(*keys, "warning", "critical").agg(
+        F.sum("_before").alias("n_before"), F.sum("_usual").alias("n_usual"),
+        *[F.coalesce(F.sum(F.when(F.col("value") >= F.col(limit), F.col(n))), F.lit(0)).alias(f"{limit}{n}")
+          for limit in ("warning", "critical") for n in ("_before", "_usual")],
+    ).where("n_before > 0 and n_usual > 0").checkpoint()
+
+    def gain(before: Column, usual: Column) -> Column:
+        # Both shares over one denominator, so that gains are compared as whole numbers.
+        whole = [c.cast("decimal(19,0)") for c in (before, F.col("n_usual"), usual, F.col("n_before"))]
+        return whole[0] * whole[1] - whole[2] * whole[3]
+
+    def share(gained: Column) -> Column:
+        return gained.cast("double") / (F.col("n_before").cast("double") * F.col("n_usual"))
+
+    # Counts from the highest value down over all types, less those of the types before.
+    placed = in_order(counts, [*map(F.col, keys), F.desc("value")], "_place", {"_b": "_before", "_u": "_usual"})
+    first = placed.groupBy(*keys).agg(F.min(F.col("_b") - F.col("_before")).alias("_b0"), F.min(F.col("_u") - F.col("_usual")).alias("_u0"))
+    best = (
+        placed.join(first, keys).join(sizes.select(*keys, "n_before", "n_usual"), keys)
+        .withColumn("_gain", gain(F.col("_b") - F.col("_b0"), F.col("_u") - F.col("_u0")))
+        .groupBy(*keys).agg(F.min(F.struct((-F.col("_gain")).alias("_by"), "value", "_gain")).alias("_best"))
+    )
+    return sizes.join(best, keys).select(
+        *keys, "n_before", "n_usual", F.col("_best.value").alias("learned_limit"), share(F.col("_best._gain")).alias("learned_gain"),
+        "warning", share(gain(F.col("warning_before"), F.col("warning_usual"))).alias("warning_gain"),
+        "critical", share(gain(F.col("critical_before"), F.col("critical_usual"))).alias("critical_gain"))
+
+
 def unlogged_stops(readings: DataFrame, logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Runs of idle readings of a machine that is 'running' according to its log."""
-    seen = status_in_force(readings.select("equipment_id", "ts", "id", _idle().alias("idle")), logs, as_of)
+    seen = status_in_force(readings.select("equipment_id", "ts", "id", is_idle().alias("idle")), logs, as_of)
     runs = flagged_runs(seen, ["equipment_id"], ["ts", "id"], time_chunk("ts"), F.col("idle") & (F.col("status") == "running"))
     return runs.select(
         F.col("first.id").alias("start_id"), "equipment_id", F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpulse.functions.columns import (
@@ -35,6 +35,14 @@ from millpulse.schemas import PARAMS
 READING_COLS = ["id", "equipment_id", "ts", *PARAMS]
 
 
+def is_idle() -> Column:
+    """All five measures are 0; a missing one leaves it open."""
+    idle = F.lit(True)
+    for p in PARAMS:
+        idle = idle & F.coalesce(F.col(p) == 0, F.lit(False))
+    return idle
+
+
 def sensor_history(readings: DataFrame) -> DataFrame:
     """All readings, NaN as NULL, in (machine, time, id) order."""
     return clean_measures(readings.select(*READING_COLS)).orderBy("equipment_id", "ts", "id")
@@ -258,3 +266,35 @@ def daily_sensor_stats(readings: DataFrame) -> DataFrame:
         readings.groupBy("equipment_id", F.to_date("ts").alias("day"))
         .agg(F.count("*").alias("n_readings"), *aggs)
     )
+
+
+def chart_points(readings: DataFrame) -> DataFrame:
+    """Every machine's series thinned for drawing: per parameter and clock hour the first,
+    last, lowest and highest value, each point once. An hour without any value keeps its first
+    reading with the value NULL, so that charts show the gap. Thinning the result again
+    changes nothing.
+
+    One aggregate over the wide rows finds the points of all parameters."""
+    at = F.struct("ts", "id")
+    picks, points = [F.min(at).alias("_any")], []
+    for p in PARAMS:
+        value = nan_to_null(p)
+
+        def pick(name: str, how, *order: Column) -> Column:
+            return how(F.when(value.isNotNull(), F.struct(*order, value.alias("value")))).alias(f"_{name}_{p}")
+
+        # Ties of the lowest and highest value go to the earliest reading.
+        picks += [pick("first", F.min, F.col("ts"), F.col("id")), pick("last", F.max, F.col("ts"), F.col("id")),
+                  pick("low", F.min, value.alias("_by"), F.col("ts"), F.col("id")),
+                  pick("high", F.min, (-value).alias("_by"), F.col("ts"), F.col("id"))]
+        kept = F.array_distinct(F.filter(F.array(*[
+            F.when(F.col(f"_{name}_{p}").isNotNull(), F.struct(*[F.col(f"_{name}_{p}.{c}").alias(c) for c in ("id", "ts", "value")]))
+            for name in ("first", "last", "low", "high")]), lambda x: x.isNotNull()))
+        gap = F.array(F.struct(F.col("_any.id").alias("id"), F.col("_any.ts").alias("ts"), F.lit(None).cast("double").alias("value")))
+        points.append(F.struct(F.lit(p).alias("param"), F.when(F.size(kept) > 0, kept).otherwise(gap).alias("points")))
+    return (
+        readings.groupBy("equipment_id", F.date_trunc("hour", "ts").alias("_hour")).agg(*picks)
+        .select("equipment_id", F.inline(F.array(*points)))
+        .select("equipment_id", "param", F.inline("points"))
+        .select("id", "param", "equipment_id", "ts", "value")
+    )

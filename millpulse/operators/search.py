@@ -16,10 +16,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millpulse.functions.text import normalise_reason
 from millpulse.operators.status import DEFAULT_AS_OF, status_intervals
 from millpulse.plans.ranking import in_order
 from millpulse.session import ensure_checkpoint_dir
@@ -316,6 +318,75 @@ def similar_past_faults(logs: DataFrame, embeddings: DataFrame, as_of: dt.dateti
     )
 
 
+def find_noisy_reasons(queries: DataFrame, corpus: DataFrame, k: int = 5, bucket_rows: int = 20_000,
+                       query_block: int = QUERY_BLOCK) -> DataFrame:
+    """For every normalised reason that any search scores: its number of vectors, how many
+    searches have it among their ``k`` best reasons, and its mean similarity to all of them. A
+    reason that is near to everything should be reworded or left out.
+
+    A reason is as similar to a search as its best vector. Searches with a zero vector don't
+    count. Equal vectors of a reason are scored once, and all of a reason's vectors meet in one
+    task, which passes on sums and its own best reasons instead of pairs."""
+    ensure_checkpoint_dir(corpus.sparkSession)
+    x = F.col("embedding")
+
+    def whole(vector: Column) -> Column:
+        return F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v))
+
+    searches = queries.where(whole(x) & F.exists(x, lambda v: v != 0)).select("query_id", "embedding")
+    n_searches = searches.count()
+    texts = (
+        corpus.where(whole(x) & F.col("reason").isNotNull()).groupBy("reason", "embedding").agg(F.count("*").alias("n"))
+        .withColumn("reason", normalise_reason(F.col("reason"))).where("reason != ''")
+        .groupBy("reason", "embedding").agg(F.sum("n").alias("n"))
+        .join(searches.select(F.size("embedding").alias("_size")).distinct(), F.size("embedding") == F.col("_size"), "left_semi").checkpoint()
+    )
+    buckets = math.ceil(texts.count() / bucket_rows) or 1
+
+    def scorer(shared: Broadcast) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def score(bucket: pd.DataFrame) -> pd.DataFrame:
+            reasons, which = np.unique(bucket["reason"].to_numpy(str), return_inverse=True)  # in code point order
+            total, scored = np.zeros(len(reasons)), np.zeros(len(reasons), np.int64)
+            near: list[list[dict]] = [[] for _ in reasons]
+            lengths = bucket["embedding"].map(len).to_numpy()
+            best = []
+            for length, (query_ids, matrix) in shared.value.items():
+                own = np.flatnonzero(lengths == length)
+                if not len(own):
+                    continue
+                own = own[np.argsort(which[own], kind="stable")]
+                present, first = np.unique(which[own], return_index=True)
+                sims = _cosine_block(np.vstack(bucket["embedding"].to_numpy()[own]).astype(np.float64), matrix)
+                sims = np.maximum.reduceat(sims, first)
+                total[present] += sims.sum(1)
+                scored[present] += len(query_ids)
+                best += [(q, s, present) for q, s in zip(query_ids, sims.T)]
+            for query, sims, present in best:
+                for i in np.argsort(-sims, kind="stable")[:k]:
+                    near[present[i]].append({"query_id": int(query), "similarity": float(sims[i])})
+            entries = np.bincount(which, bucket["n"]).astype(np.int64)
+            return pd.DataFrame({"reason": reasons, "entries": entries, "total": total, "scored": scored, "near": near})
+        return score
+
+    blocks = []
+    for block in _query_blocks(searches, query_block):
+        shared = corpus.sparkSession.sparkContext.broadcast(_query_matrix(block))
+        blocks.append(texts.groupBy(F.pmod(F.xxhash64("reason"), F.lit(buckets))).applyInPandas(
+            scorer(shared), "reason string, entries long, total double, scored long, near array<struct<query_id: long, similarity: double>>"))
+    found = reduce(DataFrame.unionByName, blocks).checkpoint()
+    order = Window.partitionBy("query_id").orderBy(F.desc("similarity"), "reason")
+    hits = (
+        found.select("reason", F.inline("near")).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+        .groupBy("reason").agg(F.count("*").alias("searches"))
+    )
+    return (
+        found.groupBy("reason").agg(F.max("entries").alias("entries"), F.sum("total").alias("_total"), F.sum("scored").alias("_scored"))
+        .join(hits, "reason", "left").withColumn("searches", F.coalesce("searches", F.lit(0)))
+        .select("reason", "entries", "searches", (F.col("searches") / F.lit(n_searches)).alias("share"),
+                F.try_divide("_total", "_scored").alias("avg_similarity"))
+    )
+
+
 def enrich_reason_text(logs: DataFrame, equipment: DataFrame) -> DataFrame:
     """Reason text prefixed with the machine's name and type, for embedding."""
     names = equipment.select(F.col("id").alias("equipment_id"), "name", "equipment_type")

@@ -141,34 +141,33 @@ def check_embeddings(embeddings: DataFrame, logs: DataFrame, dim: int = 64) -> D
     return _union([missing, orphan, shape])
 
 
-def _profile_exprs(df: DataFrame, approx: bool, rsd: float) -> tuple[list[Column], list[Column]]:
-    aggs, rows = [], []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        clean = nan_to_null(c) if is_double else c
-        distinct = F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.count_if(F.isnan(c)) if is_double else F.lit(0).cast("long")).alias(f"x{i}"),
-            distinct.alias(f"d{i}"),
-            F.min(clean).cast("string").alias(f"lo{i}"),
-            F.max(clean).cast("string").alias(f"hi{i}"),
-        ]
-        rows.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("n_rows"), F.col(f"n{i}").alias("n_null"),
-            F.col(f"x{i}").cast("long").alias("n_nan"),
-            F.col(f"d{i}").cast("long").alias("approx_distinct" if approx else "n_distinct"),
-            F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value")))
-    return aggs, rows
+def _column_profile(df: DataFrame, field: T.StructField, rsd: float | None) -> DataFrame:
+    """The profile of one column. Equal values are counted first, unless distinct values are
+    only estimated, so each of them is looked at once."""
+    is_double = isinstance(field.dataType, (T.DoubleType, T.FloatType))
+    c, n = F.col("value"), F.col("_n")
+    values = df.select(F.col(f"`{field.name}`").alias("value"))
+    values = values.groupBy("value").agg(F.count("*").alias("_n")) if rsd is None else values.withColumn("_n", F.lit(1))
+    distinct = F.count(c).alias("n_distinct") if rsd is None else F.approx_count_distinct(c, rsd).alias("approx_distinct")
+    clean = nan_to_null(c) if is_double else c
+
+    def rows(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, n)), F.lit(0)).cast("long")
+
+    return values.agg(
+        rows(F.lit(True)).alias("n_rows"), rows(c.isNull()).alias("n_null"),
+        rows(F.isnan(c) if is_double else F.lit(False)).alias("n_nan"), distinct,
+        F.min(clean).cast("string").alias("min_value"), F.max(clean).cast("string").alias("max_value"),
+    ).select(F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"), "*")
 
 
 def profile_table(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """One row per column: type, rows, NULLs, NaNs, distinct non-NULL values (NaN is
-    one value; approximate with ``approx``), and min/max of real values as text."""
-    aggs, rows = _profile_exprs(df, approx, rsd)
-    return df.agg(F.count("*").alias("_rows"), *aggs).select(F.inline(F.array(*rows)))
+    one value; approximate with ``approx``), and min/max of real values as text.
+
+    Every column is read and counted by itself, as counting the distinct values of all
+    columns in one aggregate would multiply the rows by the number of columns."""
+    return _union([_column_profile(df, f, rsd if approx else None) for f in df.schema.fields])
 
 
 def approx_sensor_quantiles(readings: DataFrame, equipment: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from millpulse.operators.search import rank_hits, score_pairs
+from millpulse.operators.vectors import near_duplicate_reasons
 
 
 def test_any_number_of_queries_is_scored(spark):
@@ -41,3 +42,23 @@ def test_ranks_with_equal_scores(spark):
     for q in (1, 2, 3):
         order = sorted((r for r in rows if r[0] == q), key=lambda r: (-r[2], r[1]))
         assert [got[q, i] for _, i, _ in order] == [(n, len(order)) for n in range(1, len(order) + 1)]
+
+
+def test_near_duplicate_families_in_many_blocks(spark):
+    rng = np.random.default_rng(8)
+    hearts = rng.normal(size=(12, 6))
+    vectors = [hearts[rng.integers(12)] * rng.uniform(0.5, 2) + rng.normal(size=6) * rng.choice([0.02, 0.2, 0.6]) for _ in range(400)]
+    vectors += vectors[:5]
+    rows = [(3 * i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, [0.0] * 6), (2001, None), (2002, [float("nan")] * 6)]
+    unit = np.array([v / np.linalg.norm(v) for v in vectors])
+    close = unit @ unit.T >= 0.95
+    family = np.arange(len(unit))
+    while True:  # the smallest member within reach
+        lower = np.array([family[c].min() for c in close])
+        if (lower == family).all():
+            break
+        family = lower
+    table = spark.createDataFrame(rows, "status_log_id long, embedding array<double>").repartition(4)
+    got = near_duplicate_reasons(table, 0.95, 6, centres=7, block_rows=25).collect()
+    assert sorted(map(tuple, got)) == [(3 * i, 3 * f, (family == f).sum()) for i, f in enumerate(family)]
+    assert 5 < len(set(family)) < 300

@@ -398,6 +398,27 @@ def enrich_reason_text(logs: DataFrame, equipment: DataFrame) -> DataFrame:
     )
 
 
+def _vector_places(docs: DataFrame, queries: DataFrame, keyword: DataFrame, reach: int) -> DataFrame:
+    """(query_id, status_log_id, cosine, _rv): similarity and rank among all vectors, for the
+    ``reach`` most similar vectors of every query and for the ``reach`` best rows of ``keyword``."""
+    pair = ["query_id", "status_log_id"]
+    parts = []
+    for block in _query_blocks(queries, QUERY_BLOCK):
+        order = Window.partitionBy("query_id").orderBy(F.desc("similarity"), "status_log_id")
+        top = (
+            score_pairs(docs, block, None, per_query_limit=reach).withColumn("best_rank", F.row_number().over(order))
+            .where(F.col("best_rank") <= reach).checkpoint()
+        )
+        others = keyword.where(F.col("_rk") <= reach).select(*pair).join(block.select("query_id"), "query_id", "left_semi").join(
+            top, pair, "left_anti")
+        named = docs.join(others.select("status_log_id").distinct(), "status_log_id", "left_semi")
+        marked = score_pairs(named, block, None).join(others, pair).select(
+            F.monotonically_increasing_id().alias("case_id"), "query_id", "similarity", F.col("status_log_id").alias("id")).checkpoint()
+        placed = marked.join(_places(docs, block, marked), "case_id").withColumnRenamed("id", "status_log_id")
+        parts.append(top.unionByName(placed.drop("case_id")))
+    return reduce(DataFrame.unionByName, parts).withColumnsRenamed({"similarity": "cosine", "best_rank": "_rv"})
+
+
 def hybrid_search(queries: DataFrame, corpus: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75,
                   rrf_k: int = 60) -> DataFrame:
     """Reciprocal rank fusion of BM25 keyword relevance and vector similarity.
@@ -431,12 +452,14 @@ def hybrid_search(queries: DataFrame, corpus: DataFrame, k: int = 10, k1: float
                 F.aggregate("_weights", F.lit(0.0), lambda total, w: total + w).alias("bm25"))
         .where(F.col("bm25") > 0)
     )
-    keyword = rank_hits(bm25, score="bm25").withColumnRenamed("rank", "_rk").drop("hits")
-    vector = (rank_hits(score_pairs(docs, queries, None))
-              .withColumnsRenamed({"rank": "_rv", "similarity": "cosine"}).drop("hits"))
+    keyword = rank_hits(bm25, score="bm25").withColumnRenamed("rank", "_rk").drop("hits").checkpoint()
+    # The k-th best of a list scores at least 1 / (rrf_k + k). Two later places than this sum up to less.
+    reach = rrf_k + 2 * k
+    vector = _vector_places(docs, queries, keyword, reach)
     fused_score = (F.coalesce(F.lit(1.0) / (F.lit(rrf_k) + F.col("_rk")), F.lit(0.0))
                    + F.coalesce(F.lit(1.0) / (F.lit(rrf_k) + F.col("_rv")), F.lit(0.0)))
-    both = keyword.join(vector, ["query_id", "status_log_id"], "full").withColumn("fused", fused_score)
+    both = keyword.join(vector, ["query_id", "status_log_id"], "full").where(
+        (F.col("_rk") <= reach) | F.col("_rv").isNotNull()).withColumn("fused", fused_score)
     w = Window.partitionBy("query_id").orderBy(F.col("fused").desc(), F.col("status_log_id").asc())
     return (
         both.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from millpulse.operators.search import rank_hits, score_pairs
-from millpulse.operators.vectors import near_duplicate_reasons
+from millpulse.operators.vectors import _visited_centres, near_duplicate_reasons
 
 
 def test_any_number_of_queries_is_scored(spark):
@@ -62,3 +62,14 @@ def test_near_duplicate_families_in_many_blocks(spark):
     got = near_duplicate_reasons(table, 0.95, 6, centres=7, block_rows=25).collect()
     assert sorted(map(tuple, got)) == [(3 * i, 3 * f, (family == f).sum()) for i, f in enumerate(family)]
     assert 5 < len(set(family)) < 300
+
+
+def test_vectors_visit_few_centres_and_miss_no_close_one():
+    rng = np.random.default_rng(5)
+    hearts = rng.normal(size=(300, 64))
+    units = np.repeat(hearts, 5, 0) + 0.1 * rng.normal(size=(1500, 64))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    home, visited = _visited_centres(units, units[::30], np.sqrt(0.1))
+    for a, b in zip(*np.nonzero(units @ units.T >= 0.95)):
+        assert home[b] in visited[a] or home[a] in visited[b]
+    assert sum(map(len, visited)) < len(units) * 50 / 2  # one of two vectors visits the other

@@ -345,7 +345,8 @@ def find_noisy_reasons(queries: DataFrame, corpus: DataFrame, k: int = 5, bucket
 
     def scorer(shared: Broadcast) -> Callable[[pd.DataFrame], pd.DataFrame]:
         def score(bucket: pd.DataFrame) -> pd.DataFrame:
-            reasons, which = np.unique(bucket["reason"].to_numpy(str), return_inverse=True)  # in code point order
+            # In code point order. As objects, so that one long text doesn't widen all others.
+            reasons, which = np.unique(bucket["reason"].to_numpy(object), return_inverse=True)
             total, scored = np.zeros(len(reasons)), np.zeros(len(reasons), np.int64)
             near: list[list[dict]] = [[] for _ in reasons]
             lengths = bucket["embedding"].map(len).to_numpy()

@@ -210,3 +210,12 @@ def test_noisy_reasons_in_many_blocks(spark):
     got = find_noisy_reasons(spark.createDataFrame(searches, "query_id long, embedding array<double>"),
                              spark.createDataFrame(corpus, "reason string, embedding array<double>"), 2, bucket_rows=30, query_block=15)
     _check_noisy(got, _noisy(searches, corpus, 2))
+
+
+def test_noisy_reasons_keep_their_whole_text(spark):
+    # Made up for the test: one reason is much longer than the others, and one ends with a NUL.
+    reasons = ["stop", "stop\0", "long " * 20_000 + "stop"]
+    corpus = spark.createDataFrame([(i, r, [1.0, float(i)]) for i, r in enumerate(reasons)], "status_log_id long, reason string, embedding array<float>")
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
+    rows = find_noisy_reasons(queries, corpus, 1).collect()
+    assert sorted((r.reason, r.entries, r.searches) for r in rows) == sorted((r, 1, int(r == "stop")) for r in reasons)

@@ -20,7 +20,7 @@ from millpulse.operators.readings import READING_COLS, is_idle
 from millpulse.operators.status import DEFAULT_AS_OF, fault_onsets, split_at_midnight, status_in_force, status_intervals
 from millpulse.plans.medians import exact_medians
 from millpulse.plans.ranking import in_order
-from millpulse.plans.sequence import ROLE, chunk_window, flagged_runs, time_chunk, with_halo
+from millpulse.plans.sequence import ROLE, chunk_window, flagged_runs, overlaps, time_chunk, with_halo
 from millpulse.schemas import PARAMS
 from millpulse.session import ensure_checkpoint_dir
 
@@ -146,17 +146,15 @@ def held_power(readings: DataFrame, longest_minutes: int = 60) -> DataFrame:
 def daily_energy_report(readings: DataFrame, logs: DataFrame, production: DataFrame,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Energy per machine and day, the part used while 'running', and energy per produced
-    unit. Readings and running times are both cut at midnight and meet by machine and day."""
+    unit. Readings and running times meet where they overlap, which is then cut at midnight."""
+    ensure_checkpoint_dir(readings.sparkSession)
     keys = ["equipment_id", "day"]
-    held = split_at_midnight(held_power(readings))
-    energy = held.groupBy(*keys).agg(
+    power = held_power(readings).checkpoint()
+    energy = split_at_midnight(power).groupBy(*keys).agg(
         F.sum("day_micros").alias("_us"), F.sum(F.col("power_kw") * F.col("day_micros")).alias("_work"))
-    running = split_at_midnight(status_intervals(logs, as_of).where(F.col("status") == "running")).select(
-        *keys, F.col("start_ts").alias("_from"), F.col("end_ts").alias("_to"))
-    day_start, day_end = F.col("day").cast("timestamp_ntz"), F.date_add("day", 1).cast("timestamp_ntz")
-    both = F.timestamp_diff("MICROSECOND", F.greatest("start_ts", "_from", day_start), F.least("end_ts", "_to", day_end))
-    in_run = held.join(running, keys).withColumn("_both", both).where("_both > 0").groupBy(*keys).agg(
-        F.sum(F.col("power_kw") * F.col("_both")).alias("_run"))
+    running = status_intervals(logs, as_of).where(F.col("status") == "running")
+    in_run = split_at_midnight(overlaps(power, running, ["equipment_id"])).groupBy(*keys).agg(
+        F.sum(F.col("power_kw") * F.col("day_micros")).alias("_run"))
     made = daily_production(production).select(*keys, F.col("quantity").alias("production"))
     kwh = F.col("_work") / F.lit(MICROS_PER_HOUR)
     return (

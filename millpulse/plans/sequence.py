@@ -16,6 +16,7 @@ partition the window by ``(key, chunk)`` instead:
 
 * ``in_force`` is an as-of join: it gives every row the state that the last change
   before it left, by carrying changes along the merged sequence of both tables.
+* ``overlaps`` finds where the time ranges of two tables overlap, in the same way.
 * ``flagged_runs`` finds the maximal runs of rows with a flag. Every chunk sums up its
   own runs, and runs that cross from one chunk to the next are joined afterwards.
 
@@ -111,24 +112,28 @@ def with_halo(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: C
 def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                value: str, out: str) -> DataFrame:
     """``out`` = last non-NULL ``value`` at or before each row, per key, in order."""
+    return carry_each(df, keys, order, chunk, {out: value})
+
+
+def carry_each(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+               values: Mapping[str, str]) -> DataFrame:
+    """``carry_last`` for several columns at once; ``values`` maps each new column to its value."""
     base = df.withColumn(CHUNK, chunk)
-    within = F.last(value, ignorenulls=True).over(
-        chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0))
+    so_far = chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     ordkey = F.struct(*order)
     # Every chunk gets a summary row (NULL when it has no value), so chunks
     # without a value of their own still receive the carried one.
     summary = (
         base.groupBy(*keys, CHUNK)
-        .agg(F.max_by(F.col(value), F.when(F.col(value).isNotNull(), ordkey)).alias("_chunk_last"))
+        .agg(*[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), ordkey)).alias(f"_last_{out}") for out, v in values.items()])
     )
     w = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, CHUNK,
-                             F.last("_chunk_last", ignorenulls=True).over(w).alias("_carried"))
+    carried = summary.select(*keys, CHUNK, *[F.last(f"_last_{out}", ignorenulls=True).over(w).alias(f"_carried_{out}") for out in values])
     return (
-        base.withColumn(out, within)
+        base.withColumns({out: F.last(v, ignorenulls=True).over(so_far) for out, v in values.items()})
         .join(carried, [*keys, CHUNK], "left")
-        .withColumn(out, F.coalesce(F.col(out), F.col("_carried")))
-        .drop("_carried", CHUNK)
+        .withColumns({out: F.coalesce(F.col(out), F.col(f"_carried_{out}")) for out in values})
+        .drop(*[f"_carried_{out}" for out in values], CHUNK)
     )
 
 
@@ -164,6 +169,24 @@ def in_force(rows: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str,
     return carried.where("_row = 1").select("_own.*", *[F.col("_found")[c].alias(c) for c in state])
 
 
+def overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every overlap [``start_ts``, ``end_ts``) of a range in ``left`` with one in ``right``, with
+    the other columns of ``left``. On either side, the ranges of a key don't overlap each other.
+
+    An overlap begins where the later of its two ranges does. So one pass over the starts of
+    both sides finds all of them, and no range is paired with all others of its day."""
+    sides = [t.where("end_ts > start_ts").select(*keys, "start_ts", F.struct(*[c for c in t.columns if c not in (*keys, "start_ts")]).alias(side))
+             for t, side in ((left, "_left"), (right.select(*keys, "start_ts", "end_ts"), "_right"))]
+    found = carry_each(sides[0].unionByName(sides[1], allowMissingColumns=True), keys, ["start_ts"], time_chunk("start_ts"),
+                       {"_l": "_left", "_r": "_right"})
+    others = [c for c in left.columns if c not in (*keys, "start_ts", "end_ts")]
+    return (
+        found.where("_l is not null and _r is not null")
+        .select(*keys, "start_ts", F.least("_l.end_ts", "_r.end_ts").alias("end_ts"), *[F.col("_l")[c].alias(c) for c in others])
+        .where("end_ts > start_ts")
+    )
+
+
 def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, flag: Column,
                  highest: Mapping[str, Column] | None = None) -> DataFrame:
     """Maximal runs of consecutive rows with ``flag``, per key and in order: ``first`` and

@@ -15,7 +15,7 @@ from millpulse.functions.text import reason_key
 from millpulse.operators.search import nearest_in_blocks
 from millpulse.operators.vectors import HashingEncoder, sync_reason_vectors
 from millpulse.plans.medians import exact_medians
-from millpulse.plans.sequence import flagged_runs, in_force, time_chunk
+from millpulse.plans.sequence import flagged_runs, in_force, overlaps, time_chunk
 from millpulse.sources.store import TableStore
 from millpulse.sources.tables import Fleet
 
@@ -128,3 +128,22 @@ def test_logged_machine_names(spark, sf001):
                   and reason_key(m.name) == reason_key(r.logged_name)]
         assert (r.machine_name, r.matches) == (name[r.equipment_id], same)
         assert r.suggested_id == (others[0] if not same and len(others) == 1 else None)
+
+
+def test_overlaps_are_found_without_pairing_all_ranges(spark):
+    rng = random.Random(12)
+
+    def ranges():
+        at, out = START, []
+        for _ in range(400):
+            begin = at + dt.timedelta(minutes=rng.choice([0, 0, 1, 90]))
+            at = begin + dt.timedelta(minutes=rng.choice([0, 1, 5, 70, 200]))
+            out.append((begin, at))
+        return out
+
+    left, right = {k: ranges() for k in (1, 2, 3)}, {k: ranges() for k in (2, 3, 4)}
+    want = [(k, max(a, c), min(b, d), i) for k in (2, 3) for i, (a, b) in enumerate(left[k]) for c, d in right[k] if max(a, c) < min(b, d)]
+    schema = "k long, start_ts timestamp_ntz, end_ts timestamp_ntz"
+    got = overlaps(spark.createDataFrame([(k, a, b, i) for k in left for i, (a, b) in enumerate(left[k])], schema + ", i long"),
+                   spark.createDataFrame([(k, a, b) for k in right for a, b in right[k]], schema), ["k"])
+    assert sorted(map(tuple, got.collect())) == sorted(want)

@@ -469,15 +469,20 @@ def hybrid_search(queries: DataFrame, corpus: DataFrame, k: int = 10, k1: float
     )
 
 
+MOST_LISTS = 512  # the work of k-means outside its tasks grows with the square of their number
+FITTED_PER_LIST = 64  # vectors per list that the centroids are learned from
+
+
 def approx_similar_reasons(queries: DataFrame, corpus: DataFrame, k: int = 10, dim: int = 64,
                            n_lists: int | None = None, n_probe: int | None = None,
                            seed: int = 11) -> DataFrame:
     """Approximate top-``k`` neighbours per query with an inverted-file index.
 
-    Spark ML k-means splits the valid unit vectors into ``n_lists`` lists
-    (about the square root of the corpus size); each query scores exactly only
-    the vectors of its ``n_probe`` nearest lists, found against the centroids
-    (n_lists x dim values). Returned similarities are exact cosines.
+    Spark ML k-means splits the valid unit vectors into ``n_lists`` lists (about the square
+    root of the corpus size, up to ``MOST_LISTS``). Its centroids are learned from about
+    ``FITTED_PER_LIST`` vectors per list; every vector is then put into a list. Each query
+    scores exactly only the vectors of its ``n_probe`` nearest lists, found against the
+    centroids (n_lists x dim values). Returned similarities are exact cosines.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -489,57 +494,40 @@ def approx_similar_reasons(queries: DataFrame, corpus: DataFrame, k: int = 10, d
     if n == 0:
         return score_pairs(corpus, queries, 0.0).limit(0).withColumn("rank", F.lit(1)).select(
             "query_id", "rank", "status_log_id", "similarity")
-    lists = n_lists or max(1, int(round(math.sqrt(n))))
+    lists = n_lists or min(MOST_LISTS, max(1, int(round(math.sqrt(n)))))
     probes = n_probe or max(1, int(math.ceil(lists * 0.15)))
     feats = unit.select("status_log_id", array_to_vector("unit").alias("features"))
-    model = KMeans(k=lists, seed=seed, maxIter=30).fit(feats)
+    one_in = max(1, n // (lists * FITTED_PER_LIST))
+    fitted = feats.where(F.pmod(F.xxhash64("status_log_id"), F.lit(one_in)) == 0)
+    model = KMeans(k=lists, seed=seed, maxIter=30).fit(fitted if one_in > 1 else feats)
     centers = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     placed = model.transform(feats).select("status_log_id", F.col("prediction").alias("list"))
 
-    qmat = _query_matrix(queries)
-    rows = []
-    if dim in qmat:
-        qids, qm = qmat[dim]
-        sims = _cosine_block(qm, centers)
-        order = np.argsort(-sims, axis=1, kind="stable")[:, :probes]
-        rows = [(int(q), int(c)) for q, cs in zip(qids, order) for c in cs]
-    spark = corpus.sparkSession
-    probe = spark.createDataFrame(rows, "query_id long, list int")
-    candidates = placed.join(F.broadcast(probe), "list").select("query_id", "status_log_id")
-    scored = _score_candidates(candidates, queries, corpus)
+    query_ids, matrix = _query_matrix(queries).get(dim, (np.zeros(0, np.int64), np.zeros((0, dim))))
+    nearest = np.argsort(-_cosine_block(matrix, centers), axis=1, kind="stable")[:, :probes]
+    asking = [np.flatnonzero((nearest == i).any(axis=1)) for i in range(len(centers))]
+    shared = corpus.sparkSession.sparkContext.broadcast((query_ids, matrix, asking))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, vectors, asking = shared.value
+        for pdf in batches:
+            found = [pd.DataFrame({"query_id": ids[:0], "status_log_id": ids[:0], "similarity": np.zeros(0)})]
+            for number, rows in pdf.groupby("list"):
+                asked = asking[number]
+                if len(asked):
+                    sims = _cosine_block(np.vstack(rows["embedding"]).astype(np.float64), vectors[asked])
+                    row, query = np.nonzero(sims >= 0)
+                    found.append(pd.DataFrame({"query_id": ids[asked[query]], "status_log_id": rows["status_log_id"].to_numpy()[row],
+                                               "similarity": sims[row, query]}))
+            # Each batch keeps its own best, as no others can be among the best of all.
+            yield (pd.concat(found).sort_values(["query_id", "similarity", "status_log_id"], ascending=[True, False, True])
+                   .groupby("query_id", sort=False).head(k))
+
+    scored = placed.join(corpus.select("status_log_id", "embedding"), "status_log_id").where(F.size("embedding") == dim).mapInPandas(
+        score, SCORE_SCHEMA)
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("status_log_id").asc())
     return (
-        scored.where(F.col("similarity") >= 0)
-        .withColumn("rank", F.row_number().over(w).cast("int"))
+        scored.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "status_log_id", "similarity")
     )
-
-
-def _score_candidates(candidates: DataFrame, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Exact cosine of candidate (query, vector) pairs, with the query vectors broadcast."""
-    qmat = _query_matrix(queries)
-    bq = corpus.sparkSession.sparkContext.broadcast(
-        {int(i): row for _, (ids, m) in qmat.items() for i, row in zip(ids, m)})
-    pairs = candidates.join(corpus.select("status_log_id", "embedding"), "status_log_id")
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        qv = bq.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            out_q, out_c, out_s = [], [], []
-            for q, c, v in zip(pdf["query_id"], pdf["status_log_id"], pdf["embedding"]):
-                qrow = qv.get(int(q))
-                if qrow is None or v is None or len(v) != len(qrow):
-                    continue
-                cv = np.asarray(v, dtype=np.float64)
-                if np.isnan(cv).any():
-                    continue
-                out_q.append(q)
-                out_c.append(c)
-                out_s.append(float(_cosine_block(cv[None, :], qrow[None, :])[0, 0]))
-            if out_q:
-                yield pd.DataFrame({"query_id": out_q, "status_log_id": out_c, "similarity": out_s})
-
-    return pairs.mapInPandas(score, SCORE_SCHEMA)

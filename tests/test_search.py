@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from millpulse.operators import search
 from millpulse.operators.search import rank_hits, score_pairs
 from millpulse.operators.vectors import _visited_centres, near_duplicate_reasons
 
@@ -73,3 +74,14 @@ def test_vectors_visit_few_centres_and_miss_no_close_one():
     for a, b in zip(*np.nonzero(units @ units.T >= 0.95)):
         assert home[b] in visited[a] or home[a] in visited[b]
     assert sum(map(len, visited)) < len(units) * 50 / 2  # one of two vectors visits the other
+
+
+def test_index_with_few_lists_holds_every_vector(spark, monkeypatch):
+    monkeypatch.setattr(search, "MOST_LISTS", 4)
+    monkeypatch.setattr(search, "FITTED_PER_LIST", 20)
+    vectors = np.random.default_rng(4).normal(size=(400, 8))
+    corpus = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "status_log_id long, embedding array<float>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:6])], "query_id long, embedding array<float>")
+    # All lists are searched, so nothing may be missing although the centroids come from a part of the vectors.
+    got = search.approx_similar_reasons(queries, corpus, 10, 8, n_probe=4).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, search.top_k_similar(queries, corpus, 10).collect()))

@@ -25,7 +25,7 @@ START = dt.datetime(2026, 3, 1)
 def test_exact_medians_of_many_values_and_ties(spark):
     rng = random.Random(1)
     groups = {"many": [rng.gauss(0, 1) for _ in range(30_000)], "ties": [float(rng.randint(0, 3)) for _ in range(9_999)],
-              "one": [5.0], "two": [1.0, 4.0], "equal": [2.5] * 1000}
+              "one": [5.0], "two": [1.0, 4.0], "equal": [2.5] * 1000, "far": [-1e300, -5.0, 0.0, 1e-300, 7.0, float("inf")]}
     rows = [(k, v) for k, values in groups.items() for v in values]
     got = exact_medians(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", "m").collect()
     assert {r.k: r.m for r in got} == {k: statistics.median(v) for k, v in groups.items()}

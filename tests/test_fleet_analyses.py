@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from millpulse import jobs
 from millpulse.functions.text import place_key, reason_key
-from millpulse.operators.drifts import find_slow_drifts
+from millpulse.operators.drifts import _excess, find_slow_drifts
 from millpulse.operators.locations import shared_stops
 from millpulse.operators.readings import chart_points
 from millpulse.operators.search import find_noisy_reasons
+from millpulse.plans.sequence import CHUNK, time_chunk
 from millpulse.schemas import PARAMS
 from millpulse.sources.tables import Fleet
 
@@ -126,6 +127,15 @@ def test_slow_drifts_across_hours(spark):
     assert _check_drifts(find_slow_drifts(spark.createDataFrame(rows, READING).repartition(5)), rows) > 5
 
 
+def test_only_hours_around_an_alarm_are_gone_through_again(spark):
+    steps = [(1, "temperature", START + dt.timedelta(minutes=15 * i), i, 1.5 if i // 4 in (2, 10, 11) else -1.0) for i in range(80)]
+    table = spark.createDataFrame(steps, "equipment_id long, param string, ts timestamp_ntz, id long, step double")
+    rows = _excess(table.withColumn(CHUNK, time_chunk("ts")), alarm=9.0).collect()
+    # Hour 2 gets to 6 only; hours 10 and 11 get to 12, which is used up in hour 14.
+    assert sorted(r.id for r in rows) == list(range(40, 60))
+    assert max(r.excess for r in rows) == 12.0
+
+
 def test_slow_drifts_of_the_fleet(spark, sf001):
     rows = [tuple(r) for r in Fleet(spark, sf001).sensor_readings.select("id", "equipment_id", "ts", *PARAMS).collect()]
     _check_drifts(jobs.find_slow_drifts(spark, sf001), rows)

@@ -35,23 +35,39 @@ def _hours_before(onsets: DataFrame, minutes: int) -> DataFrame:
     return onsets.select("log_id", "equipment_id", "start_ts", begin.alias("_begin"), F.explode(hours).alias("_hour"))
 
 
+def _medians_before(onsets: DataFrame, readings: DataFrame, minutes: int) -> DataFrame:
+    """Per onset: number (``n_``) and median (``m_``) of every sensor's values in the ``minutes`` before it.
+
+    Onsets of one hour share one list of the readings before them. So no row is made for every
+    pair of an onset and a reading, and what is sent around grows with the readings only."""
+    keys, until = ["equipment_id", "_until"], F.date_trunc("hour", "start_ts").alias("_until")
+    near = _hours_before(onsets, minutes)
+    close = (
+        readings.withColumn("_hour", F.date_trunc("hour", "ts"))
+        .join(near.select("equipment_id", "_hour", until).distinct(), ["equipment_id", "_hour"])
+        .groupBy(*keys).agg(F.collect_list(F.struct("ts", *PARAMS)).alias("_close"))
+    )
+    begin = F.col("start_ts") - F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    before = onsets.select("log_id", "equipment_id", "start_ts", until).join(close, keys).withColumn(
+        "_before", F.filter("_close", lambda r: (r["ts"] >= begin) & (r["ts"] < F.col("start_ts"))))
+    ordered = before.select("log_id", *[F.sort_array(F.array_compact(F.col("_before")[p])).alias(p) for p in PARAMS])
+
+    def middle(p: str) -> Column:
+        n = F.size(p)
+        return (F.get(p, F.floor((n - 1) / 2).cast("int")) + F.get(p, F.floor(n / 2).cast("int"))) / 2
+
+    return ordered.select("log_id", *[c for p in PARAMS for c in (F.size(p).cast("long").alias(f"n_{p}"), middle(p).alias(f"m_{p}"))])
+
+
 def fault_precursors(logs: DataFrame, readings: DataFrame, minutes: int = 60,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """For every fault's onset and every sensor: the median of the ``minutes`` before it,
     the machine's usual median while running, and their ratio. Idle readings and missing
     values don't count."""
-    used = clean_measures(readings.select(*READING_COLS)).where(~is_idle())
-    long = unpivot_params(used, ["equipment_id", "ts"]).where("value is not null")
-
+    used = clean_measures(readings.select("equipment_id", "ts", *PARAMS)).where(~is_idle())
     onsets = fault_onsets(logs, as_of)
-    near = _hours_before(onsets, minutes)
-    before = (
-        used.withColumn("_hour", F.date_trunc("hour", "ts")).join(near, ["equipment_id", "_hour"])
-        .where((F.col("ts") >= F.col("_begin")) & (F.col("ts") < F.col("start_ts")))
-        # An hour of one machine's readings is few enough for Spark's own median.
-        .groupBy("log_id").agg(*[f(p).alias(f"{name}_{p}") for p in PARAMS for name, f in (("n", F.count), ("m", F.median))])
-    )
-    running = status_in_force(used, logs, as_of).where(F.col("status") == "running")
+    before = _medians_before(onsets, used, minutes)
+    running = status_in_force(used, logs, as_of).where("status = 'running' and equipment_id is not null")
     usual = exact_medians(unpivot_params(running, ["equipment_id"]).where("value is not null"),
                           ["equipment_id", "param"], "value", "usual")
     seen = F.array(*[F.struct(F.lit(p).alias("param"), F.coalesce(f"n_{p}", F.lit(0)).alias("n_before"),

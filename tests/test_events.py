@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from millpulse import jobs
 from millpulse.functions.text import reason_key
+from millpulse.operators.events import _medians_before
 from millpulse.operators.search import nearest_in_blocks
 from millpulse.operators.vectors import HashingEncoder, sync_reason_vectors
 from millpulse.plans.medians import exact_medians
 from millpulse.plans.sequence import flagged_runs, in_force, overlaps, time_chunk
+from millpulse.schemas import PARAMS
 from millpulse.sources.store import TableStore
 from millpulse.sources.tables import Fleet
 
@@ -147,3 +149,19 @@ def test_overlaps_are_found_without_pairing_all_ranges(spark):
     got = overlaps(spark.createDataFrame([(k, a, b, i) for k in left for i, (a, b) in enumerate(left[k])], schema + ", i long"),
                    spark.createDataFrame([(k, a, b) for k in right for a, b in right[k]], schema), ["k"])
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_faults_of_one_hour_share_the_readings_before_them(spark):
+    rng = random.Random(6)
+    rows = [(k, START + dt.timedelta(seconds=rng.randint(0, 20_000)), *[rng.choice([None, rng.gauss(5, 1)]) for _ in PARAMS])
+            for k in (1, 2) for _ in range(300)]
+    faults = [(10 * k + i, k, START + dt.timedelta(seconds=1700 * i)) for k in (1, 2, 3) for i in range(10)]
+    readings = spark.createDataFrame(rows, "equipment_id long, ts timestamp_ntz, " + ", ".join(f"{p} double" for p in PARAMS))
+    got = _medians_before(spark.createDataFrame(faults, "log_id long, equipment_id long, start_ts timestamp_ntz"), readings, 60)
+    found = {r.log_id: r for r in got.collect()}
+    for log, machine, at in faults:
+        for i, p in enumerate(PARAMS, 2):
+            seen = [r[i] for r in rows if r[0] == machine and at - dt.timedelta(hours=1) <= r[1] < at and r[i] is not None]
+            if log in found:
+                assert (found[log][f"n_{p}"], found[log][f"m_{p}"]) == (len(seen), statistics.median(seen) if seen else None)
+            assert log in found or not seen

@@ -175,12 +175,16 @@ def sensor_series(readings: DataFrame, selections: DataFrame) -> DataFrame:
 
 def dedupe_sensor_readings(readings: DataFrame) -> DataFrame:
     """One row per set of readings equal in machine, time and all five measures
-    (NULL equal to NULL, NaN as NULL): the lowest id, with the set size as ``copies``."""
-    clean = clean_measures(readings.select(*READING_COLS))
+    (NULL equal to NULL, NaN as NULL): the lowest id, with the set size as ``copies``.
+
+    Hardly any reading is repeated, so adding up before readings are dealt out would only hold
+    all of a task's input in memory. They are dealt out by machine and time, and sorted."""
+    clean = clean_measures(readings.select(*READING_COLS)).repartition("equipment_id", "ts")
+    same = Window.partitionBy("equipment_id", "ts", *PARAMS).orderBy("id")
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        clean.groupBy("equipment_id", "ts", *PARAMS)
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .select(*READING_COLS, "copies")
+        clean.withColumns({"_place": F.row_number().over(same), "copies": F.count("*").over(whole)})
+        .where("_place = 1").select(*READING_COLS, "copies")
     )
 
 

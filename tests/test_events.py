@@ -165,3 +165,9 @@ def test_faults_of_one_hour_share_the_readings_before_them(spark):
             if log in found:
                 assert (found[log][f"n_{p}"], found[log][f"m_{p}"]) == (len(seen), statistics.median(seen) if seen else None)
             assert log in found or not seen
+
+
+def test_repeated_readings_are_not_added_up_before_they_are_dealt_out(spark, sf001, capsys):
+    jobs.dedupe_sensor_readings(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning(equipment_id" in plan and "Aggregate" not in plan

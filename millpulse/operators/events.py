@@ -20,7 +20,7 @@ from millpulse.operators.readings import READING_COLS, is_idle
 from millpulse.operators.status import DEFAULT_AS_OF, fault_onsets, split_at_midnight, status_in_force, status_intervals
 from millpulse.plans.medians import exact_medians
 from millpulse.plans.ranking import in_order
-from millpulse.plans.sequence import ROLE, chunk_window, flagged_runs, overlaps, time_chunk, with_halo
+from millpulse.plans.sequence import CHUNK, ROLE, carry_last, chunk_window, flagged_runs, overlaps, time_chunk, with_halo
 from millpulse.schemas import PARAMS
 from millpulse.session import ensure_checkpoint_dir
 
@@ -137,8 +137,13 @@ def learn_fault_limits(readings: DataFrame, logs: DataFrame, equipment: DataFram
 
 def unlogged_stops(readings: DataFrame, logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Runs of idle readings of a machine that is 'running' according to its log."""
-    seen = status_in_force(readings.select("equipment_id", "ts", "id", is_idle().alias("idle")), logs, as_of)
-    runs = flagged_runs(seen, ["equipment_id"], ["ts", "id"], time_chunk("ts"), F.col("idle") & (F.col("status") == "running"))
+    keys, order = ["equipment_id"], ["ts", "_reading", "id"]  # an entry holds for readings of the same time
+    entries = logs.where(F.col("ts") < F.lit(as_of)).select(
+        *keys, "ts", F.lit(0).alias("_reading"), "id", F.coalesce(F.col("new_status") == "running", F.lit(False)).alias("_runs"))
+    both = entries.unionByName(readings.select(*keys, "ts", F.lit(1).alias("_reading"), "id", is_idle().alias("_idle")), allowMissingColumns=True)
+    # Runs are found in the order in which the log was carried along, so nothing is dealt out or sorted again.
+    seen = carry_last(both, keys, order, time_chunk("ts"), "_runs", "_running").where("_reading = 1")
+    runs = flagged_runs(seen, keys, order, F.col(CHUNK), F.col("_idle") & F.col("_running") & (F.col("ts") < F.lit(as_of)))
     return runs.select(
         F.col("first.id").alias("start_id"), "equipment_id", F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"),
         F.col("n_rows").alias("n_readings"),

@@ -117,23 +117,27 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
 
 def carry_each(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                values: Mapping[str, str]) -> DataFrame:
-    """``carry_last`` for several columns at once; ``values`` maps each new column to its value."""
+    """``carry_last`` for several columns at once; ``values`` maps each new column to its value.
+
+    What earlier chunks left is told to each chunk in a first row of its own, so the rows are
+    dealt out and sorted only once. They keep ``_chunk`` and stay in this order."""
     base = df.withColumn(CHUNK, chunk)
-    so_far = chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     ordkey = F.struct(*order)
+    known = list(dict.fromkeys(values.values()))
+    left = base.where(" or ".join(f"`{v}` is not null" for v in known)).groupBy(*keys, CHUNK).agg(
+        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), ordkey)).alias(v) for v in known])
     # Every chunk gets a summary row (NULL when it has no value), so chunks
     # without a value of their own still receive the carried one.
-    summary = (
-        base.groupBy(*keys, CHUNK)
-        .agg(*[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), ordkey)).alias(f"_last_{out}") for out, v in values.items()])
-    )
+    summary = base.select(*keys, CHUNK).distinct().join(left, [*keys, CHUNK], "left")
     w = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, CHUNK, *[F.last(f"_last_{out}", ignorenulls=True).over(w).alias(f"_carried_{out}") for out in values])
+    told = summary.where(" and ".join(f"`{k}` is not null" for k in [*keys, CHUNK])).select(
+        *keys, CHUNK, F.lit(True).alias("_told"), *[F.last(v, ignorenulls=True).over(w).alias(v) for v in known])
+    so_far = chunk_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        base.withColumns({out: F.last(v, ignorenulls=True).over(so_far) for out, v in values.items()})
-        .join(carried, [*keys, CHUNK], "left")
-        .withColumns({out: F.coalesce(F.col(out), F.col(f"_carried_{out}")) for out in values})
-        .drop(*[f"_carried_{out}" for out in values], CHUNK)
+        # Without a place in the order, the told row comes first.
+        base.unionByName(told, allowMissingColumns=True)
+        .withColumns({out: F.last(v, ignorenulls=True).over(so_far) for out, v in values.items()})
+        .where("_told is null").drop("_told")
     )
 
 
@@ -160,13 +164,15 @@ def in_force(rows: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str,
     ``ts``; NULL before the first one. Of changes at the same time, the last by
     ``change_order`` counts."""
     seq = [f"_seq{i}" for i in range(len(change_order))]
+    own = [c for c in rows.columns if c not in (*keys, ts)]
     merged = (
         changes.select(*keys, ts, F.lit(0).alias("_row"), *[F.col(c).alias(s) for c, s in zip(change_order, seq)],
                        F.struct(*state).alias("_state"))
-        .unionByName(rows.select(*keys, ts, F.lit(1).alias("_row"), F.struct(*rows.columns).alias("_own")), allowMissingColumns=True)
+        .unionByName(rows.select(*keys, ts, F.lit(1).alias("_row"), F.struct(*own).alias("_own")), allowMissingColumns=True)
     )
     carried = carry_last(merged, keys, [ts, "_row", *seq], time_chunk(ts, chunk_unit), "_state", "_found")
-    return carried.where("_row = 1").select("_own.*", *[F.col("_found")[c].alias(c) for c in state])
+    return carried.where("_row = 1").select(
+        *[F.col("_own")[c].alias(c) if c in own else c for c in rows.columns], *[F.col("_found")[c].alias(c) for c in state])
 
 
 def overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -197,9 +203,11 @@ def flagged_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     on = F.coalesce(F.col("_on"), F.lit(False))
     place = F.struct(*order)
     marked = (
-        df.select(*keys, *order, flag.alias("_on"), *[c.alias(name) for name, c in highest.items()]).withColumn(CHUNK, chunk)
+        df.select(*keys, *order, chunk.alias(CHUNK), flag.alias("_on"), *[c.alias(name) for name, c in highest.items()])
         .withColumn("_starts", (on & ~F.coalesce(F.lag(on).over(w), F.lit(False))).cast("int"))
         .withColumn("_run", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        # Of the rows without the flag, only those at the ends of a chunk tell whether a run goes on.
+        .withColumn("_edge", F.lag(on).over(w).isNull() | F.lead(on).over(w).isNull()).where(on | F.col("_edge"))
     )
     # Run 0 is what comes before a chunk's first run; every other one ends with the rows up to the next.
     parts = marked.groupBy(*keys, CHUNK, "_run").agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import statistics
 from collections import defaultdict
 
@@ -171,3 +172,8 @@ def test_repeated_readings_are_not_added_up_before_they_are_dealt_out(spark, sf0
     jobs.dedupe_sensor_readings(spark, sf001).explain()
     plan = capsys.readouterr().out
     assert "Exchange hashpartitioning(equipment_id" in plan and "Aggregate" not in plan
+
+
+def test_unlogged_stops_sort_the_readings_once(spark, sf001, capsys):
+    jobs.unlogged_stops(spark, sf001).explain()
+    assert len(re.findall(r"Sort \[equipment_id#\w+ ASC NULLS FIRST, _chunk#\w+ ASC NULLS FIRST, ts", capsys.readouterr().out)) == 1

threshold_breach_episodes: shuffle whole readings, not one row per parameter

Symptom: The query shuffled 680 MB for 88 MB of readings. Each reading was split into a row per parameter first, and every row was then sent over the network.
Evidence: Over 6.5 million readings, the shuffle before the windows took 24.8 million rows and 633 MB.
Fix: Readings are shuffled whole by machine and hour, and split afterwards where they are. Partitions are twice the usual number, because each reading becomes several rows to sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1194 -> 949 s, shuffle 6.53 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 411 -> 604 MB; at 6 GB of input CPU 6156 -> 4985 s, shuffle 39.18 -> 16.60 GB, spill 23.61 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 54 -> 22 s, peak JVM execution memory of a task 1107 -> 755 MB; with hot keys, at 1 GB of input CPU 1296 -> 1125 s, shuffle 6.65 -> 3.04 GB, spill 0.15 -> 0.15 GB, read 0.88 -> 0.88 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -60,8 +60,13 @@ def param_label(param: Column | str) -> Column:
 
 
 def unpivot_params(df: DataFrame, ids: list[str], params: tuple[str, ...] = PARAMS,
-                   value: str = "value") -> DataFrame:
-    """One row per input row and parameter, NULL values kept (gaps stay visible)."""
+                   value: str = "value", keep_partitioning: bool = False) -> DataFrame:
+    """One row per input row and parameter, NULL values kept (gaps stay visible).
+
+    With ``keep_partitioning``, Spark still knows by which columns ``df`` was partitioned, so
+    that windows and groups by them need no further shuffle. ``unpivot`` forgets it."""
+    if keep_partitioning:
+        return df.select(*ids, F.inline(F.array(*[F.struct(F.lit(p).alias("param"), F.col(p).alias(value)) for p in params])))
     return df.unpivot(ids, list(params), "param", value)
 
 

@@ -9,7 +9,7 @@ broadcast-joined, when the machine table is small enough) only once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,17 +62,29 @@ def typed_readings(readings: DataFrame, equipment: DataFrame) -> DataFrame:
     return clean_measures(readings.select(*READING_COLS)).join(types, "equipment_id", "left")
 
 
-def attach_thresholds(readings: DataFrame, equipment: DataFrame, limits: DataFrame) -> DataFrame:
-    """One row per reading and parameter with the limits that apply to it."""
-    long = unpivot_params(typed_readings(readings, equipment), ["id", "equipment_id", "ts", "equipment_type"])
+def attach_thresholds(readings: DataFrame, equipment: DataFrame, limits: DataFrame,
+                      partition_by: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per reading and parameter with the limits that apply to it.
+
+    For windows over the result, ``partition_by`` shuffles whole readings by columns that all of
+    a window's rows share, before each becomes one row per parameter."""
+    typed = typed_readings(readings, equipment)
+    if partition_by:
+        # Spark would size the tasks by the readings, not by the rows that each becomes. So there
+        # is a fixed number of partitions, twice the usual one to leave room for those rows.
+        usual = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        typed = typed.repartition(2 * usual, *partition_by)
+    long = unpivot_params(typed, ["id", "equipment_id", "ts", "equipment_type"], keep_partitioning=bool(partition_by))
     return with_limits(long, limits).select(
         "id", "equipment_id", "ts", "param", "value", "equipment_type",
         "warning", "critical", "gauge_max", "limits_source")
 
 
-def classify_readings(readings: DataFrame, equipment: DataFrame, limits: DataFrame) -> DataFrame:
-    """Every reading value in its normal, warning or critical band (NULL for NULL)."""
-    return attach_thresholds(readings, equipment, limits).select(
+def classify_readings(readings: DataFrame, equipment: DataFrame, limits: DataFrame,
+                      partition_by: Sequence[Column | str] = ()) -> DataFrame:
+    """Every reading value in its normal, warning or critical band (NULL for NULL).
+    ``partition_by`` is that of ``attach_thresholds``."""
+    return attach_thresholds(readings, equipment, limits, partition_by).select(
         "id", "equipment_id", "ts", "param", "value", "warning", "critical",
         band("value", "warning", "critical").alias("band"))
 
@@ -146,8 +158,9 @@ def threshold_breach_episodes(readings: DataFrame, equipment: DataFrame, limits:
     """Maximal runs of warning-or-critical values per machine and parameter (NULL
     values skipped), with first id, time span, length, peak and whether they went
     critical."""
-    banded = classify_readings(readings, equipment, limits).where("value is not null")
-    runs = flagged_runs(banded, ["equipment_id", "param"], ["ts", "id"], time_chunk("ts", chunk_unit),
+    chunk = time_chunk("ts", chunk_unit)
+    banded = classify_readings(readings, equipment, limits, ["equipment_id", chunk]).where("value is not null")
+    runs = flagged_runs(banded, ["equipment_id", "param"], ["ts", "id"], chunk,
                         F.col("band").isin("warning", "critical"),
                         {"peak_value": F.col("value"), "reached_critical": F.col("band") == "critical"})
     return runs.select("equipment_id", "param", F.col("first.id").alias("start_id"), F.col("first.ts").alias("start_ts"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millpulse import jobs
 from millpulse.functions.text import place_key, reason_key
 from millpulse.operators.drifts import _excess, find_slow_drifts
+from millpulse.operators.limits import threshold_breach_episodes
 from millpulse.operators.locations import shared_stops
 from millpulse.operators.readings import chart_points
 from millpulse.operators.search import find_noisy_reasons
@@ -229,3 +230,25 @@ def test_noisy_reasons_keep_their_whole_text(spark):
     queries = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
     rows = find_noisy_reasons(queries, corpus, 1).collect()
     assert sorted((r.reason, r.entries, r.searches) for r in rows) == sorted((r, 1, int(r == "stop")) for r in reasons)
+
+
+def test_breach_episodes_shuffle_whole_readings(spark):
+    """Readings become five rows each only after the shuffle; odd rows count as ever."""
+    start = dt.datetime(2026, 1, 1, 10, 30)
+    at = [start + dt.timedelta(hours=h) for h in range(6)]
+    table = spark.createDataFrame([
+        (1, 1, at[0], 60.0), (1, 1, at[0], 60.0), (2, 1, at[1], math.nan), (3, 1, at[2], 95.0), (4, 1, at[3], 10.0),
+        (5, 1, at[4], 70.0), (6, None, at[0], 55.0), (7, 1, None, 61.0), (8, 9, at[5], 85.0), (9, 2, at[0], None)],
+        "id long, equipment_id long, ts timestamp_ntz, temperature double")
+    readings = table.select("*", *[F.lit(None).cast("double").alias(p) for p in ("vibration", "rpm", "power_kw", "pressure")])
+    equipment = spark.createDataFrame([(1, "press"), (2, "press")], "id long, equipment_type string")
+    limits = spark.createDataFrame([("press", "temperature", 60.0, 90.0, None)],
+                                   "equipment_type string, param string, warning double, critical double, gauge_max double")
+    got = threshold_breach_episodes(readings, equipment, limits)
+    assert {tuple(r) for r in got.drop("param").collect()} == {
+        (1, 7, None, at[2], 4, 95.0, True), (1, 5, at[4], at[4], 1, 70.0, False),
+        (None, 6, at[0], at[0], 1, 55.0, False), (9, 8, at[5], at[5], 1, 85.0, True)}
+    assert threshold_breach_episodes(readings.limit(0), equipment, limits).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("param#" in line and CHUNK in line for line in shuffles)

sensor_series: shuffle only readings that may be selected

Symptom: The query shuffled 493 MB for 88 MB of readings, only to mark the few points that were picked on the dashboard.
Evidence: Over 6.5 million readings, 32.5 million rows (one per reading and parameter) were shuffled by id to meet 1304 selected points.
Fix: Selected ids are first reduced to at most 262,144 parts of all ids, a bounded table that is broadcast. Only readings in these parts are joined with the selected points, before each becomes five rows. This reads the readings a third time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 631 s, shuffle 4.99 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 2.26 GB, longest task 17 -> 56 s, peak JVM execution memory of a task 35 -> 68 MB; at 6 GB of input CPU 3775 -> 2688 s, shuffle 29.94 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 13.54 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 38 -> 69 MB; with hot keys, at 1 GB of input CPU 785 -> 611 s, shuffle 4.98 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.25 GB, longest task 17 -> 30 s, peak JVM execution memory of a task 35 -> 68 MB.

@@ -33,6 +33,7 @@ from millpulse.plans.sequence import (
 from millpulse.schemas import PARAMS
 
 READING_COLS = ["id", "equipment_id", "ts", *PARAMS]
+ID_PARTS = 1 << 18  # bounds the parts of ids that every task is told to a few MB
 
 
 def is_idle() -> Column:
@@ -163,11 +164,18 @@ def selected_points(readings: DataFrame, selections: DataFrame) -> DataFrame:
 
 def sensor_series(readings: DataFrame, selections: DataFrame) -> DataFrame:
     """Five labelled (ts, value) rows per reading, NULL gaps kept, with the
-    dashboard-selected point flagged."""
+    dashboard-selected point flagged.
+
+    The ids of selected points fall into few of ``ID_PARTS`` parts. Only readings of these parts
+    are shuffled to look for selected ones; all others stay where they are."""
     picked = selected_points(readings, selections).withColumn("is_selected", F.lit(True))
-    long = unpivot_params(clean_measures(readings.select(*READING_COLS)), ["id", "equipment_id", "ts"])
+    part = F.pmod("id", F.lit(ID_PARTS)).alias("_part")
+    parts = F.broadcast(picked.select(part).distinct())
+    clean = clean_measures(readings.select(*READING_COLS, part))
+    maybe = clean.join(parts, "_part", "left_semi").join(picked, "id", "left")
+    others = clean.join(parts, "_part", "left_anti")
     return (
-        long.join(picked, "id", "left")
+        unpivot_params(maybe.unionByName(others, allowMissingColumns=True), ["id", "equipment_id", "ts", "is_selected"])
         .select("id", "equipment_id", "ts", "param", param_label("param").alias("label"),
                 "value", F.coalesce("is_selected", F.lit(False)).alias("is_selected"))
     )

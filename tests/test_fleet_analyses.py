@@ -18,7 +18,7 @@ from millpulse.functions.text import place_key, reason_key
 from millpulse.operators.drifts import _excess, find_slow_drifts
 from millpulse.operators.limits import threshold_breach_episodes
 from millpulse.operators.locations import shared_stops
-from millpulse.operators.readings import chart_points
+from millpulse.operators.readings import ID_PARTS, chart_points, sensor_series
 from millpulse.operators.search import find_noisy_reasons
 from millpulse.plans.sequence import CHUNK, time_chunk
 from millpulse.schemas import PARAMS
@@ -252,3 +252,26 @@ def test_breach_episodes_shuffle_whole_readings(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("param#" in line and CHUNK in line for line in shuffles)
+
+
+def test_sensor_series_leaves_most_readings_where_they_are(spark):
+    """Only readings that may be selected are shuffled, and none after it became five rows; odd
+    rows count as ever."""
+    early, late = START, START + dt.timedelta(hours=1)
+    readings = spark.createDataFrame(
+        [(i, machine, ts, 1.0 * i, math.nan, None, 0.0, 5.0) for i, machine, ts in [
+            (1, 1, early), (2, 1, early), (3, 1, late), (3, 1, late), (4, 2, early), (4, 2, late), (5, None, early),
+            (6, 1, None), (-7, 3, late), (3 + ID_PARTS, 1, late), (4 + ID_PARTS, 9, late)]], READING)
+    selections = spark.createDataFrame(
+        [(1, 1, early), (2, 1, early), (3, 1, late), (4, 2, early), (5, None, early), (6, 1, None), (7, 3, late), (8, 8, late)],
+        "selection_id long, equipment_id long, ts timestamp_ntz")
+    got = sensor_series(readings, selections)
+    rows = got.where("param = 'temperature'").collect()
+    assert sorted((r.id, r.value, r.is_selected) for r in rows) == [
+        (-7, -7.0, True), (1, 1.0, True), (2, 2.0, False), (3, 3.0, True), (3, 3.0, True), (4, 4.0, True), (4, 4.0, True),
+        (5, 5.0, False), (6, 6.0, False), (3 + ID_PARTS, 3.0 + ID_PARTS, False), (4 + ID_PARTS, 4.0 + ID_PARTS, False)]
+    assert got.count() == 55 and got.where("value is null").count() == 22
+    assert sensor_series(readings, selections.limit(0)).where("not is_selected").count() == 55
+    assert sensor_series(readings.limit(0), selections).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Expand") < plan.index("Exchange") and "LeftAnti, BuildRight" in plan

op1_nearest_vectors: add up whole lines of scores instead of scattering

Symptom: The search spent 875 CPU seconds per GB of input, 779 of them in Python.
Evidence: A term's weights were scattered into the scores one by one as soon as a single vector of the block had a zero there, which is nearly always. On made-up vectors of 64 components, 0.3 % of them zero, one block of 2048 by 2048 took 5 s, nearly all of it in these sums.
Fix: Terms that over a quarter of the vectors hold are added as whole lines, zeros included; rare terms are still scattered. Scores take 32 bits where the vectors' lengths show that no sum can be larger. The best rows are picked for many queries at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 216 -> 165 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4965 -> 615 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 125 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 179 -> 164 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,13 +1,14 @@
 """Exact top-k search by inner product: exhaustive term-at-a-time accumulation.
 
 A vector is a row of (term, weight) postings, one term per component that isn't zero.
-For a block of queries and a block of candidates, every term's weighted postings are
-scattered into a dense array of scores. Partition selection then picks each query's
-best rows of the block, and the blocks' picks are merged.
+For a tile of queries and a block of candidates, every term's weighted postings are
+added to a dense array of scores. Partition selection then picks each query's best rows of
+the block, and the blocks' picks are merged.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -20,7 +21,8 @@ from millpulse.session import ensure_checkpoint_dir
 
 SCALE = 1024
 QUERY_BLOCK = 2048  # queries that are broadcast at once
-ROW_BLOCK = 2048  # candidates scored at once; their scores take ROW_BLOCK * QUERY_BLOCK * 8 bytes
+QUERY_TILE = 512  # queries scored at once
+ROW_BLOCK = 2048  # candidates scored at once; the scores take QUERY_TILE * ROW_BLOCK * 4 bytes, rarely 8
 # Components beyond this are cut to it, so that sums stay within 64 bits.
 LARGEST = 2**26
 
@@ -37,30 +39,49 @@ def _postings(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return term[used], row[used], weight[used]
 
 
-def _accumulate(bounds: np.ndarray, row: np.ndarray, weight: np.ndarray, n: int, vectors: pa.Array) -> np.ndarray:
-    """Scores of ``n`` queries, whose postings of term t are ``bounds[t]:bounds[t + 1]``,
-    with a block of vectors."""
-    terms, at, weights = _postings(vectors)
-    ends = np.searchsorted(terms, np.arange(len(bounds)))
-    scores = np.zeros((n, len(vectors)), np.int64)
-    for t in range(len(bounds) - 1):
-        mine, theirs = slice(bounds[t], bounds[t + 1]), slice(ends[t], ends[t + 1])
-        products = np.multiply.outer(weight[mine], weights[theirs])
-        if products.shape == scores.shape:
-            scores += products
-        else:
-            scores[np.ix_(row[mine], at[theirs])] += products
+def _by_term(vectors: pa.Array) -> tuple[float, list[tuple[np.ndarray | None, np.ndarray]]]:
+    """The length of the longest vector, and every term's rows and weights. A term that many
+    rows hold has None and the weights of all rows, zeros too: adding up whole lines is faster
+    than scattering."""
+    term, row, weight = _postings(vectors)
+    longest = math.sqrt(np.bincount(row, weight.astype(float) ** 2).max(initial=0))
+    bounds = np.searchsorted(term, np.arange((term[-1] if len(term) else -1) + 2))
+    terms = []
+    for start, end in itertools.pairwise(bounds):
+        rows, weights = row[start:end], weight[start:end]
+        if 4 * len(rows) > len(vectors):
+            line = np.zeros(len(vectors), np.int64)
+            line[rows] = weights
+            rows, weights = None, line
+        terms.append((rows, weights))
+    return longest, terms
+
+
+def _accumulate(queries: tuple[float, list], candidates: tuple[float, list], n: int, m: int) -> np.ndarray:
+    """Scores of ``n`` queries with ``m`` candidates, both by term."""
+    (longest, asked), (other, found) = queries, candidates
+    # No sum is larger than the product of the two lengths.
+    kind = np.int32 if longest * other < 2**30 else np.int64
+    scores, products = np.zeros((n, m), kind), np.empty((n, m), kind)
+    for (mine, weight), (theirs, weights) in zip(asked, found):
+        if mine is None and theirs is None:
+            scores += np.multiply.outer(weight.astype(kind), weights.astype(kind), out=products)
+        elif len(weight) and len(weights):
+            at = np.ix_(np.arange(n) if mine is None else mine, np.arange(m) if theirs is None else theirs)
+            scores[at] += np.multiply.outer(weight, weights).astype(kind)
     return scores
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, query: int, k: int) -> np.ndarray:
-    """Positions of the ``k`` best distinct ids other than ``query``; ``ids`` ascend."""
-    allowed = np.flatnonzero(ids != query)
-    if len(allowed) > k:
-        least = np.partition(scores[allowed], len(allowed) - k)[len(allowed) - k]
-        allowed = allowed[scores[allowed] >= least]
-    order = allowed[np.lexsort((ids[allowed], -scores[allowed]))]
-    return order[:k]
+def _best(scores: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+    """Query, vec_id and score of every query's ``k`` best ids other than its own, and of what
+    ties with the last of them."""
+    others = queries[:, None] != ids
+    picked = others
+    if len(ids) > k:
+        ranked = np.where(others, scores, np.iinfo(scores.dtype).min)
+        picked = others & (scores >= np.partition(ranked, len(ids) - k, axis=1)[:, [len(ids) - k]])
+    query, at = np.divmod(np.flatnonzero(picked), len(ids))
+    return [queries[query], ids[at], scores[query, at].astype(np.int64)]
 
 
 def _merged(rows: list[np.ndarray], k: int) -> list[np.ndarray]:
@@ -107,26 +128,23 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, query_block: i
 
     def scored(block: list) -> DataFrame:
         block = sorted(block)
-        ids = np.array([r.vec_id for r in block], np.int64)
-        term, row, weight = _postings(pa.array([r.weights for r in block], pa.list_(pa.int64())))
-        shared = queries.sparkSession.sparkContext.broadcast((ids, term, row, weight))
+        tiles = [(np.array([r.vec_id for r in tile], np.int64), _by_term(pa.array([r.weights for r in tile], pa.list_(pa.int64()))))
+                 for tile in (block[i:i + QUERY_TILE] for i in range(0, len(block), QUERY_TILE))]
+        shared = queries.sparkSession.sparkContext.broadcast(tiles)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, term, row, weight = shared.value
-            bounds = np.searchsorted(term, np.arange((term[-1] if len(term) else -1) + 2))
-            best = [np.zeros(0, np.int64)] * 3  # query, vec_id and score of the task's best rows so far
+            tiles = shared.value
+            none = [np.zeros(0, np.int64)] * 3
+            best = [none for _ in tiles]  # query, vec_id and score of the task's best rows so far
             for whole in batches:
                 for start in range(0, whole.num_rows, ROW_BLOCK):
                     batch = whole.slice(start, ROW_BLOCK)
-                    batch = batch.take(pa.array(np.argsort(batch["vec_id"].to_numpy(), kind="stable")))
-                    vec_ids = batch["vec_id"].to_numpy()
-                    scores = _accumulate(bounds, row, weight, len(ids), batch["weights"])
-                    found = [_best(scores[q], vec_ids, ids[q], k) for q in range(len(ids))]
-                    q = np.repeat(np.arange(len(ids)), [len(f) for f in found])
-                    at = np.concatenate([np.zeros(0, np.int64), *found])
-                    best = _merged([np.concatenate(x) for x in zip(best, (q, vec_ids[at], scores[q, at]))], k)
+                    vec_ids, candidates = batch["vec_id"].to_numpy(), _by_term(batch["weights"])
+                    for i, (ids, asked) in enumerate(tiles):
+                        found = _best(_accumulate(asked, candidates, len(ids), len(vec_ids)), vec_ids, ids, k)
+                        best[i] = _merged([np.concatenate(x) for x in zip(best[i], found)], k)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[best[0]]), pa.array(best[1]), pa.array(best[2])], ["query_id", "vec_id", "score"])
+                [pa.array(np.concatenate(x)) for x in zip(none, *best)], ["query_id", "vec_id", "score"])
 
         return rows.mapInArrow(run, "query_id long, vec_id long, score long")
 

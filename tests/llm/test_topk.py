@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from millpulse.llm.topk import top_k
+from millpulse.llm.topk import _accumulate, _by_term, top_k
 
 
 @pytest.mark.parametrize("block", [2048, 3])
@@ -17,7 +19,6 @@ def test_equals_brute_force(spark, block):
     rows += [rows[7], (None, [1.0])]
     df = spark.createDataFrame([(v, 1.0, i) for i, v in rows], "embedding array<float>, score double, vec_id long")
     got = top_k(df.where("vec_id % 2 = 0"), df.repartition(4), 10, block)
-    import numpy as np
 
     ok = {i: [math.floor(1024 * float(np.float32(x))) for x in v] for i, v in rows
           if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
@@ -32,3 +33,29 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     one = spark.createDataFrame([(1, [1.0])], none.schema)
     assert [top_k(*pair).count() for pair in ((none, none), (none, one), (one, none), (one, one))] == [0] * 4
+
+
+@pytest.mark.parametrize("largest, kind", [(300, np.int32), (2**26, np.int64)])
+def test_terms_that_many_rows_hold_are_added_as_whole_lines(largest, kind):
+    """A few zeros among a term's weights don't cause scattered sums. Scores take 32 bits where
+    that is enough for every sum."""
+    rng = np.random.default_rng(1)
+    filled = np.array([1.0, 0.9, 0.5, 0.1, 0.02, 0.0, 0.9, 0.1])
+    queries, rows = (rng.integers(-largest, largest, (n, 8), endpoint=True) * (rng.random((n, 8)) < filled) for n in (70, 300))
+    asked, found = (_by_term(pa.array(x.tolist(), pa.list_(pa.int64()))) for x in (queries, rows))
+    assert [at is None for at, _ in found[1]] == [True, True, True, False, False, False, True, False]
+    scores = _accumulate(asked, found, 70, 300)
+    assert scores.dtype == kind and (scores == queries @ rows.T).all()
+
+
+def test_equal_and_repeated_vectors(spark):
+    """Many equal scores, among them all zeros: the smallest ids are found, each once."""
+    rows = [(i % 700, [0.0, 0.0] if i % 3 == 0 and i % 700 % 3 == 0 else [1.0, 0.5]) for i in range(1400)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    best = {i: max(v for j, v in rows if j == i) for i in range(700)}
+    got = top_k(df.where("vec_id in (0, 1, 650)"), df.repartition(3), 4).collect()
+    want = []
+    for q in (0, 1, 650):
+        order = sorted((-sum(int(1024 * a) * int(1024 * b) for a, b in zip(best[q], v)), i) for i, v in best.items() if i != q)
+        want += [(q, n + 1, i, -score) for n, (score, i) in enumerate(order[:4])]
+    assert sorted(map(tuple, got)) == want

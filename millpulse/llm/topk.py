op1_nearest_vectors: score fewer queries at once, so that scores stay in the cache

Symptom: With several workers on one machine, adding up scores took half again as long as with one.
Evidence: Scores of 512 queries with 2048 vectors take 4 MB, and their products 4 MB more, in every worker. With six workers, a block took 0.48 CPU seconds; with 256 queries at once, it took 0.38.
Fix: 256 queries are scored at once instead of 512.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 216 -> 165 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4965 -> 615 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 125 -> 16 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 179 -> 164 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,7 +21,7 @@ from millpulse.session import ensure_checkpoint_dir
 
 SCALE = 1024
 QUERY_BLOCK = 2048  # queries that are broadcast at once
-QUERY_TILE = 512  # queries scored at once
+QUERY_TILE = 256  # queries scored at once, few enough that the scores stay in a processor's cache
 ROW_BLOCK = 2048  # candidates scored at once; the scores take QUERY_TILE * ROW_BLOCK * 4 bytes, rarely 8
 # Components beyond this are cut to it, so that sums stay within 64 bits.
 LARGEST = 2**26

sensor_series: look up selected times only for readings in their parts

Symptom: With 30,000 selections, too many to broadcast here, the query shuffled the machine and time of every reading and sorted them twice.
Evidence: Over 65 million readings (961 MB), it shuffled 1059 MB, 939 of them for this lookup.
Fix: Selected times are first reduced to at most 262,144 parts, which are broadcast, and only readings in these parts are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 772 -> 631 s, shuffle 4.99 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 2.26 GB, longest task 17 -> 56 s, peak JVM execution memory of a task 35 -> 68 MB; at 6 GB of input CPU 3775 -> 2688 s, shuffle 29.94 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 13.54 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 38 -> 69 MB; with hot keys, at 1 GB of input CPU 785 -> 611 s, shuffle 4.98 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.25 GB, longest task 17 -> 30 s, peak JVM execution memory of a task 35 -> 68 MB.

@@ -33,7 +33,7 @@ from millpulse.plans.sequence import (
 from millpulse.schemas import PARAMS
 
 READING_COLS = ["id", "equipment_id", "ts", *PARAMS]
-ID_PARTS = 1 << 18  # bounds the parts of ids that every task is told to a few MB
+ID_PARTS = 1 << 18  # bounds what every task is told about selected readings to a few MB
 
 
 def is_idle() -> Column:
@@ -151,11 +151,14 @@ def readings_in_window(readings: DataFrame, machines: DataFrame,
 
 
 def selected_points(readings: DataFrame, selections: DataFrame) -> DataFrame:
-    """Ids of readings picked by a selection: lowest id at an exactly selected time."""
+    """Ids of readings picked by a selection: lowest id at an exactly selected time.
+    Where selections are too many to broadcast, only readings in their parts are shuffled."""
     picks = (selections.where(F.col("ts").isNotNull())
              .select("equipment_id", "ts").distinct())
+    part = F.pmod(F.xxhash64("equipment_id", "ts"), F.lit(ID_PARTS)).alias("_part")
     return (
-        readings.select("id", "equipment_id", "ts")
+        readings.select("id", "equipment_id", "ts", part)
+        .join(F.broadcast(picks.select(part).distinct()), "_part", "left_semi")
         .join(picks, ["equipment_id", "ts"], "left_semi")
         .groupBy("equipment_id", "ts").agg(F.min("id").alias("id"))
         .select("id")

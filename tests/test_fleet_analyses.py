@@ -275,3 +275,5 @@ def test_sensor_series_leaves_most_readings_where_they_are(spark):
     assert sensor_series(readings.limit(0), selections).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Expand") < plan.index("Exchange") and "LeftAnti, BuildRight" in plan
+    # The selected times are looked up only for readings in their parts.
+    assert "xxhash64(equipment_id" in plan
